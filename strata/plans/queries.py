@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import metrics, quality
+from strata.operators import customers, history, metrics, profiling, quality, sales
 from strata.operators.cleaning import clean_strings as _clean_strings
 from strata.operators.cleaning import coerce_numeric as _coerce_numeric
 from strata.operators.dedup import latest_per_key
-from strata.plans.retail import Retail
+from strata.plans.retail import RAW_TABLES, Retail
 from strata.sources import feeds, tables
 
 # Declared schema of the orders feed (and of its later deliveries).
@@ -135,3 +135,195 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The check suite on the orders feed: key order_id, at least 1 row, 50 percent NULLs."""
     return quality.quality_suite(Retail(spark, folder).raw("raw_orders"), "raw_orders",
                                  key_columns=["order_id"], min_rows=1, max_null_pct=50.0)
+
+
+# --- sales analytics ---------------------------------------------------------
+
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units and revenue per product category."""
+    r = Retail(spark, folder)
+    return sales.revenue_by_category(r.orders, r.products)
+
+
+def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, buyers and revenue per customer country."""
+    r = Retail(spark, folder)
+    return sales.revenue_by_country(r.orders, r.customers)
+
+
+def revenue_by_segment_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue and average order value per segment and channel."""
+    r = Retail(spark, folder)
+    return sales.revenue_by_segment_channel(r.orders, r.customers)
+
+
+def top_products_per_region(spark: SparkSession, folder: str) -> DataFrame:
+    """The three highest-revenue products of each region."""
+    return sales.top_products_per_region(Retail(spark, folder).orders, 3)
+
+
+def revenue_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders and revenue per region."""
+    r = Retail(spark, folder)
+    return sales.revenue_by_region_month(r.orders, r.regions)
+
+
+def revenue_share_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's share of total revenue."""
+    return sales.revenue_share_by_region(Retail(spark, folder).orders)
+
+
+def order_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Current orders, revenue and share per status."""
+    return sales.order_status_summary(Retail(spark, folder).orders)
+
+
+def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders returned per product category."""
+    r = Retail(spark, folder)
+    return sales.return_rate_by_category(r.orders, r.products)
+
+
+def rolling_7_day_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily and trailing seven-day revenue, every calendar day."""
+    return sales.rolling_7_day_revenue(Retail(spark, folder).orders)
+
+
+def daily_revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, daily revenue and its running total."""
+    return sales.daily_revenue_running_total(Retail(spark, folder).orders)
+
+
+def product_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and month, revenue against the previous month."""
+    return sales.product_month_over_month(Retail(spark, folder).orders)
+
+
+def revenue_rollup_region_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by region and country, by region, and in total."""
+    r = Retail(spark, folder)
+    return sales.revenue_rollup_region_country(r.orders, r.customers)
+
+
+def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that no order refers to."""
+    r = Retail(spark, folder)
+    return sales.customers_without_orders(r.customers, r.orders)
+
+
+def products_never_sold(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that no order refers to."""
+    r = Retail(spark, folder)
+    return sales.products_never_sold(r.products, r.orders)
+
+
+# --- customer analytics ------------------------------------------------------
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 customers with the highest revenue."""
+    r = Retail(spark, folder)
+    return customers.top_customers(r.orders, r.customers, 100)
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer as of 2026-01-01."""
+    return customers.customer_rfm(Retail(spark, folder).orders, "2026-01-01")
+
+
+def customer_first_last_order(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last order day, active days and orders per customer."""
+    return customers.customer_first_last_order(Retail(spark, folder).orders)
+
+
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of monthly first-order cohorts."""
+    return customers.monthly_cohort_retention(Retail(spark, folder).orders)
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of buying customers with more than one order."""
+    return customers.repeat_purchase_rate(Retail(spark, folder).orders)
+
+
+def new_vs_returning_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """New and returning customers and their orders per day."""
+    return customers.new_vs_returning_by_day(Retail(spark, folder).orders)
+
+
+# --- history -----------------------------------------------------------------
+
+def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of customer versions."""
+    return history.customer_scd2_history(Retail(spark, folder).raw("raw_customers"))
+
+
+def customer_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute-level changes between consecutive customer versions."""
+    versions = history.customer_scd2_history(Retail(spark, folder).raw("raw_customers"))
+    return history.customer_change_log(versions)
+
+
+def order_version_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, its versions across both deliveries."""
+    r = Retail(spark, folder)
+    return history.order_version_timeline(r.raw("raw_orders"), r.raw("raw_order_updates"))
+
+
+# --- profiles and audits -----------------------------------------------------
+
+# Business key of each raw feed.
+RAW_KEYS = {"raw_customers": "customer_id", "raw_products": "product_id", "raw_regions": "region_id",
+            "raw_orders": "order_id", "raw_order_updates": "order_id"}
+
+
+def null_profile_raw_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL, blank, padded and distinct counts of every column of every raw feed."""
+    r = Retail(spark, folder)
+    parts = [profiling.null_profile(r.raw(t), t) for t in RAW_TABLES]
+    return _union(parts)
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated rows and keys per raw feed."""
+    r = Retail(spark, folder)
+    return _union([profiling.duplicate_key_report(r.raw(t), t, RAW_KEYS[t]) for t in RAW_TABLES])
+
+
+def feed_schema_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders feed's columns against its declared schema."""
+    return profiling.schema_differences(Retail(spark, folder).raw("raw_orders"), ORDERS_FEED_SCHEMA)
+
+
+def orphan_key_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and unmatched foreign keys of the silver orders."""
+    r = Retail(spark, folder)
+    return profiling.orphan_key_counts(r.orders, [("customer_id", r.customers, "customer_id"),
+                                                  ("product_id", r.products, "product_id"),
+                                                  ("region_id", r.regions, "region_id")])
+
+
+def stale_update_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the later delivery older than what the first already holds."""
+    r = Retail(spark, folder)
+    return profiling.stale_update_report(r.raw("raw_orders"), r.raw("raw_order_updates"))
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Region, customer and daily reports against the silver orders' revenue."""
+    r = Retail(spark, folder)
+    e = r.enriched
+    return profiling.revenue_reconciliation(r.orders, metrics.revenue_by_region(e),
+                                            metrics.customer_lifetime_value(e),
+                                            metrics.orders_by_date(e))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows that arrived at least a day after rows with later update times."""
+    return profiling.late_arrival_report(Retail(spark, folder).raw("raw_orders"), 24.0)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
