@@ -8,13 +8,18 @@ and returns a lazy DataFrame over the whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators import customers, history, metrics, profiling, quality, sales
+from strata.operators import customers, history, metrics, profiling, quality, sales, validation
 from strata.operators.cleaning import clean_strings as _clean_strings
 from strata.operators.cleaning import coerce_numeric as _coerce_numeric
 from strata.operators.dedup import latest_per_key
+from strata.plans import jobs, upserts
+from strata.plans.layout import Layout
 from strata.plans.retail import RAW_TABLES, Retail
+from strata.session import run_folder
 from strata.sources import feeds, tables
+from strata.sources.tables import write_table
 
 # Declared schema of the orders feed (and of its later deliveries).
 ORDERS_FEED_SCHEMA = (
@@ -327,3 +332,97 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- layer jobs ----------------------------------------------------------------
+# These write real tables, under a new run folder inside the shared folder
+# named by spark.checkpoint.dir, and return what they report.
+
+def _layout(spark: SparkSession, folder: str, label: str) -> Layout:
+    return Layout.under(run_folder(spark, label), folder)
+
+
+def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four feeds as bronze tables; rows written per feed."""
+    return jobs.bronze_ingest(spark, _layout(spark, folder, "bronze_ingest"))
+
+
+def silver_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest, then write the five silver tables; rows per table."""
+    layout = _layout(spark, folder, "silver_build")
+    jobs.bronze_ingest(spark, layout).collect()
+    return jobs.silver_build(spark, layout)
+
+
+def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest and refine, then write the five gold tables; rows per table."""
+    layout = _layout(spark, folder, "gold_build")
+    jobs.bronze_ingest(spark, layout).collect()
+    jobs.silver_build(spark, layout).collect()
+    return jobs.gold_build(spark, layout)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest and refine, then check silver customers and enriched orders."""
+    layout = _layout(spark, folder, "quality_report")
+    jobs.bronze_ingest(spark, layout).collect()
+    jobs.silver_build(spark, layout).collect()
+    return jobs.quality_report(spark, layout)
+
+
+def quality_report_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Build every layer, then check each gold table on its natural key."""
+    layout = _layout(spark, folder, "quality_report_gold")
+    jobs.bronze_ingest(spark, layout).collect()
+    jobs.silver_build(spark, layout).collect()
+    jobs.gold_build(spark, layout).collect()
+    return jobs.quality_report_gold(spark, layout)
+
+
+def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every job from raw feeds to gold; the gold revenue by region read back."""
+    return jobs.full_refresh_run(spark, _layout(spark, folder, "full_refresh_run"))
+
+
+def bronze_append_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the later order delivery, with lineage, to the bronze orders table."""
+    layout = _layout(spark, folder, "bronze_append_delivery")
+    path = write_table(feeds.add_lineage(feeds.scan_feed(spark, folder, "raw_orders*.parquet")),
+                       layout.bronze("orders"))
+    delivery = feeds.add_lineage(feeds.scan_feed(spark, folder, "raw_order_updates*.parquet"))
+    upserts.append_delivery(spark, path, delivery)
+    return tables.read_table(spark, path)
+
+
+def silver_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the later order delivery into a stored silver orders table."""
+    r = Retail(spark, folder)
+    path = _layout(spark, folder, "silver_orders_upsert").silver("orders")
+    write_table(r.orders, path)
+    upserts.upsert_table(spark, path, r.raw("raw_order_updates"), ["order_id"])
+    return tables.read_table(spark, path)
+
+
+def gold_refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored daily sales table for the days the later delivery changed."""
+    r = Retail(spark, folder)
+    layout = _layout(spark, folder, "gold_refresh_after_upsert")
+    before_path, after_path, gold_path = (layout.silver("orders"), layout.silver("orders_merged"),
+                                          layout.gold("orders_by_date"))
+    write_table(r.orders, before_path)
+    before = tables.read_table(spark, before_path)
+    write_table(metrics.orders_by_date(before), gold_path)
+    write_table(upserts.merge_latest(before, r.raw("raw_order_updates"), ["order_id"]), after_path)
+    upserts.refresh_daily_table(spark, gold_path, before, tables.read_table(spark, after_path))
+    return tables.read_table(spark, gold_path).orderBy(F.col("order_date").asc_nulls_first())
+
+
+def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Split silver orders into valid and quarantined tables; the quarantine read back."""
+    r = Retail(spark, folder)
+    layout = _layout(spark, folder, "quarantine_bad_orders")
+    checked = validation.with_reasons(r.orders, r.customers, r.products, r.regions)
+    valid, broken = validation.split_valid(checked)
+    write_table(valid, layout.silver("orders_valid"))
+    write_table(broken, layout.silver("orders_quarantine"))
+    return tables.read_table(spark, layout.silver("orders_quarantine")).select("order_id", "reasons")

@@ -8,13 +8,15 @@ in any order and any split, and replaying a delivery changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_day
 from strata.operators.cleaning import clean_strings
 from strata.operators.dedup import latest_per_key
 from strata.operators.metrics import day_of, orders_by_date
+from strata.session import shared_dir
+from strata.sources import read_table, stored_schema, write_table
 
 
 def merge_latest(current: DataFrame, delivery: DataFrame, key_columns: list[str],
@@ -73,3 +75,40 @@ def refresh_days(gold_daily: DataFrame, merged_orders: DataFrame, days: DataFram
         days, day_of(merged_orders).eqNullSafe(days["d"]), "left_semi")
     rebuilt = orders_by_date(rebuilt_orders)
     return keep.unionByName(rebuilt).orderBy(F.col("order_date").asc_nulls_first())
+
+
+def upsert_table(spark: SparkSession, path: str, delivery: DataFrame, key_columns: list[str],
+                 order_by: str = "updated_at", fmt: str = "parquet") -> str:
+    """Merge a delivery into the stored table at ``path`` (created when absent).
+
+    The merged rows are checkpointed to the shared checkpoint folder first,
+    so the overwrite does not read the table it replaces. Plain Parquet has
+    no atomic replace: a stop during the final write needs the merge rerun
+    from the previous copy of the table.
+    """
+    if stored_schema(spark, path, fmt) is None:
+        merged = latest_per_key(clean_strings(delivery), key_columns, order_by)
+    else:
+        merged = merge_latest(read_table(spark, path, fmt), delivery, key_columns, order_by)
+    shared_dir(spark)
+    return write_table(merged.checkpoint(eager=True), path, fmt=fmt)
+
+
+def append_delivery(spark: SparkSession, path: str, delivery: DataFrame, fmt: str = "parquet") -> str:
+    """Append a delivery to a stored table after checking names and types match.
+
+    Nothing is deduplicated: appending the same delivery twice adds its rows twice.
+    """
+    return write_table(delivery, path, mode="append", fmt=fmt)
+
+
+def refresh_daily_table(spark: SparkSession, gold_path: str, before: DataFrame, after: DataFrame,
+                        fmt: str = "parquet") -> str:
+    """Rewrite the daily sales table for the days a merge changed.
+
+    ``before`` and ``after`` are the order table before and after the merge.
+    """
+    days = affected_days(before, after)
+    refreshed = refresh_days(read_table(spark, gold_path, fmt), after, days)
+    shared_dir(spark)
+    return write_table(refreshed.checkpoint(eager=True), gold_path, fmt=fmt)
