@@ -40,3 +40,39 @@ def infer_amount_column(df: DataFrame, override: str | None = None) -> str | Non
 def infer_date_column(df: DataFrame, override: str | None = None) -> str | None:
     """The day key: the caller's choice, else the first present candidate."""
     return _first_present(df.columns, DATE_CANDIDATES, override)
+
+
+
+def schema_of(ddl: str):
+    """A StructType from simple ``name type, ...`` text, without a running session.
+
+    Supports the atomic types the tables use and ``array<...>`` of them.
+    """
+    from pyspark.sql import types as T
+    atoms = {"string": T.StringType(), "bigint": T.LongType(), "long": T.LongType(),
+             "int": T.IntegerType(), "integer": T.IntegerType(), "double": T.DoubleType(),
+             "boolean": T.BooleanType(), "date": T.DateType(), "timestamp": T.TimestampType()}
+
+    def parse(t: str):
+        t = t.strip().lower()
+        if t.startswith("array<") and t.endswith(">"):
+            return T.ArrayType(parse(t[6:-1]))
+        if t.startswith("decimal(") and t.endswith(")"):
+            p, s = t[8:-1].split(",")
+            return T.DecimalType(int(p), int(s))
+        return atoms[t]
+
+    fields = []
+    depth, start = 0, 0
+    parts = []
+    for i, ch in enumerate(ddl):
+        depth += ch in "<("
+        depth -= ch in ">)"
+        if ch == "," and depth == 0:
+            parts.append(ddl[start:i])
+            start = i + 1
+    parts.append(ddl[start:])
+    for part in parts:
+        name, type_text = part.strip().split(None, 1)
+        fields.append(T.StructField(name, parse(type_text), True))
+    return T.StructType(fields)

@@ -35,7 +35,16 @@ def oracle_names() -> list[str]:
 
 def oracle_statement(name: str) -> str:
     """The full statement for query ``name``, shared views included."""
-    body = _read(SQL_DIR / f"{name}.sql")
+    return compose(_read(SQL_DIR / f"{name}.sql"))
+
+
+def read_statement(path: Path | str) -> str:
+    """A statement file without its comment lines."""
+    return _read(Path(path))
+
+
+def compose(body: str) -> str:
+    """Prepend the shared views to a statement over the raw tables."""
     views = ",\n".join(f"{v} AS (\n{_read(SQL_DIR / 'views' / f'{v}.sql')}\n)" for v in VIEW_ORDER)
     if body[:5].upper() == "WITH ":
         return f"WITH {views},\n{body[5:]}"

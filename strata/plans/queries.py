@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import customers, history, metrics, profiling, quality, sales, validation
+from strata.operators import (
+    approx,
+    baskets,
+    customers,
+    graph,
+    history,
+    metrics,
+    models,
+    profiling,
+    quality,
+    sales,
+    validation,
+)
 from strata.operators.cleaning import clean_strings as _clean_strings
 from strata.operators.cleaning import coerce_numeric as _coerce_numeric
 from strata.operators.dedup import latest_per_key
@@ -426,3 +438,52 @@ def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
     write_table(valid, layout.silver("orders_valid"))
     write_table(broken, layout.silver("orders_quarantine"))
     return tables.read_table(spark, layout.silver("orders_quarantine")).select("order_id", "reasons")
+
+
+# --- approximate aggregates and sampling -----------------------------------------
+
+def approx_unique_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and estimated distinct customers per order day (HyperLogLog++)."""
+    return approx.approx_unique_customers_by_day(Retail(spark, folder).orders, 0.01)
+
+
+def approx_amount_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per region."""
+    return approx.approx_amount_quantiles_by_region(Retail(spark, folder).orders, 10_000)
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products holding at least one percent of the orders, from mergeable counters."""
+    return approx.approx_top_products(Retail(spark, folder).orders, 0.01, 0.001)
+
+
+def sample_orders_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """About one percent of the orders of each region, reproducible by seed."""
+    return approx.sample_orders_by_region(Retail(spark, folder).orders, 0.01, 42)
+
+
+# --- links, baskets and models ---------------------------------------------------
+
+def customer_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids grouped by chains of shared e-mail addresses."""
+    return graph.customer_identity_resolution(Retail(spark, folder).raw("raw_customers"))
+
+
+def product_co_purchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs bought by one customer on one day, in at least two baskets."""
+    return baskets.product_co_purchase_pairs(Retail(spark, folder).orders, 2)
+
+
+def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Four behavioural customer segments from recency, frequency and monetary value."""
+    return models.customer_kmeans_segments(Retail(spark, folder).orders, k=4, seed=42)
+
+
+def clv_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted revenue per customer over the next 90 days."""
+    return models.clv_forecast(Retail(spark, folder).orders, 90, seed=42)
+
+
+def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecast per region for the 28 days after the last order day."""
+    return models.daily_revenue_forecast(Retail(spark, folder).orders, 28)

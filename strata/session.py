@@ -65,3 +65,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module) -> None:
+    """Send the functions of ``module`` to Python workers by value.
+
+    Task-side functions (pandas UDFs, stateful handlers) then run on
+    executors where this package is not installed; on a cluster, shipping
+    the package with ``--py-files`` works as well.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)

@@ -1,0 +1,64 @@
+"""Task-side handler of the per-order version state (runs in Python workers)."""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+
+from strata.session import ship_by_value
+
+# Columns of an order version after the key, in tie-break order.
+VERSION_COLUMNS = ("customer_id", "product_id", "region_id", "quantity", "amount", "order_date",
+                   "status", "channel", "note")
+DELTA_COLUMNS = ("order_id", "sign", "order_date", "amount", "status")
+
+
+def _rank(values) -> tuple:
+    # NULL ranks below every value, as in Spark's ordering of structs.
+    return tuple((0, 0) if v is None else (1, v) for v in values)
+
+
+def _plain(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    return v
+
+
+def advance_version(key, frames, state):
+    """Keep the latest version of one order; emit (-1, old) and (+1, new) on a change.
+
+    Versions compare by update time (epoch microseconds), then by the other
+    columns in order, NULL lowest; a version not newer than the stored one
+    emits nothing.
+    """
+    best = tuple(state.get) if state.exists else None
+    start = best
+    names = ("ts",) + VERSION_COLUMNS
+    for pdf in frames:
+        for row in pdf.itertuples(index=False):
+            cand = tuple(_plain(getattr(row, c)) for c in names)
+            if best is None or _rank(cand) > _rank(best):
+                best = cand
+    if best == start:
+        return
+    state.update(best)
+    out = []
+    for sign, version in ((-1, start), (1, best)):
+        if version is not None:
+            v = dict(zip(names, version))
+            out.append({"order_id": key[0], "sign": sign, "order_date": v["order_date"],
+                        "amount": v["amount"], "status": v["status"]})
+    yield pd.DataFrame(out, columns=list(DELTA_COLUMNS))
+
+
+ship_by_value(sys.modules[__name__])
