@@ -73,3 +73,22 @@ def order_version_timeline(*deliveries: DataFrame) -> DataFrame:
     return agg.select("order_id", "versions", "first_ts", "last_ts",
                       F.col("__first.status").alias("first_status"),
                       F.col("__last.status").alias("last_status"))
+
+
+def order_status_transitions(*deliveries: DataFrame) -> DataFrame:
+    """How often orders move from one status to the next across their versions.
+
+    Versions are as in ``order_version_timeline``; consecutive versions of an
+    order (by time, then status) are paired, and identical statuses in a row
+    are not a transition. A window per order sees only that order's versions.
+    """
+    rows = None
+    for d in deliveries:
+        part = d.select("order_id", "updated_at", F.lower(F.trim("status")).alias("status"))
+        rows = part if rows is None else rows.unionByName(part)
+    w = Window.partitionBy("order_id").orderBy("updated_at", "status")
+    steps = rows.distinct().select("order_id", F.lag("status").over(w).alias("from_status"),
+                                   F.col("status").alias("to_status"))
+    moved = steps.where(F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return moved.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"),
+                                                         F.count_distinct("order_id").alias("orders"))

@@ -211,3 +211,9 @@ def products_never_sold(products: DataFrame, orders: DataFrame) -> DataFrame:
 
 def as_date(value: str | dt.date) -> Column:
     return F.lit(value).cast("date")
+
+
+def revenue_by_channel_month(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per sales channel and calendar month (NULL month: no valid day)."""
+    return orders.groupBy("channel", F.trunc(_day(orders), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum(_amount(orders)).alias("revenue"))

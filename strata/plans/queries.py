@@ -487,3 +487,16 @@ def clv_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue forecast per region for the 28 days after the last order day."""
     return models.daily_revenue_forecast(Retail(spark, folder).orders, 28)
+
+
+# --- further reports -------------------------------------------------------------
+
+def revenue_by_channel_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly orders and revenue per sales channel."""
+    return sales.revenue_by_channel_month(Retail(spark, folder).orders)
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of status changes between consecutive order versions, both deliveries."""
+    r = Retail(spark, folder)
+    return history.order_status_transitions(r.raw("raw_orders"), r.raw("raw_order_updates"))
