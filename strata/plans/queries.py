@@ -29,7 +29,7 @@ from strata.operators.dedup import latest_per_key
 from strata.plans import jobs, upserts
 from strata.plans.layout import Layout
 from strata.plans.retail import RAW_TABLES, Retail
-from strata.session import run_folder
+from strata.session import run_folder, shared_dir
 from strata.sources import feeds, tables
 from strata.sources.tables import write_table
 
@@ -406,27 +406,33 @@ def bronze_append_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, path)
 
 
+# Key buckets of the stored silver orders table used by the upsert jobs.
+ORDER_BUCKETS = 16
+
+
 def silver_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the later order delivery into a stored silver orders table."""
+    """Merge the later order delivery into a stored, key-bucketed silver orders table."""
     r = Retail(spark, folder)
     path = _layout(spark, folder, "silver_orders_upsert").silver("orders")
-    write_table(r.orders, path)
-    upserts.upsert_table(spark, path, r.raw("raw_order_updates"), ["order_id"])
-    return tables.read_table(spark, path)
+    upserts.write_bucketed(r.orders, path, ["order_id"], ORDER_BUCKETS)
+    upserts.upsert_table(spark, path, r.raw("raw_order_updates"), ["order_id"], buckets=ORDER_BUCKETS)
+    return upserts.read_bucketed(spark, path)
 
 
 def gold_refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the stored daily sales table for the days the later delivery changed."""
+    """Merge the later delivery, then refresh the stored daily sales table for the touched days."""
     r = Retail(spark, folder)
     layout = _layout(spark, folder, "gold_refresh_after_upsert")
-    before_path, after_path, gold_path = (layout.silver("orders"), layout.silver("orders_merged"),
-                                          layout.gold("orders_by_date"))
-    write_table(r.orders, before_path)
-    before = tables.read_table(spark, before_path)
-    write_table(metrics.orders_by_date(before), gold_path)
-    write_table(upserts.merge_latest(before, r.raw("raw_order_updates"), ["order_id"]), after_path)
-    upserts.refresh_daily_table(spark, gold_path, before, tables.read_table(spark, after_path))
-    return tables.read_table(spark, gold_path).orderBy(F.col("order_date").asc_nulls_first())
+    silver, gold = layout.silver("orders"), layout.gold("orders_by_date")
+    delivery = r.raw("raw_order_updates")
+    upserts.write_bucketed(r.orders, silver, ["order_id"], ORDER_BUCKETS)
+    write_table(metrics.orders_by_date(upserts.read_bucketed(spark, silver)), gold)
+    shared_dir(spark)
+    before = upserts.touched_rows(upserts.read_bucketed(spark, silver), delivery, ["order_id"]).checkpoint(eager=True)
+    upserts.upsert_table(spark, silver, delivery, ["order_id"], buckets=ORDER_BUCKETS)
+    after = upserts.read_bucketed(spark, silver)
+    upserts.refresh_daily_table(spark, gold, before, upserts.touched_rows(after, delivery, ["order_id"]), after)
+    return tables.read_table(spark, gold).orderBy(F.col("order_date").asc_nulls_first())
 
 
 def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:

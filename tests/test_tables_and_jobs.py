@@ -107,15 +107,26 @@ def test_merging_deliveries_in_any_split_equals_one_build(spark, sf0001):
     assert_same_rows(spark_rows(whole), spark_rows(replayed))
 
 
-def test_stored_upsert_and_refresh_by_days_equal_full_rebuild(spark, sf0001):
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_stored_upsert_and_refresh_by_days_equal_full_rebuild(spark, sf0001, buckets):
     r = Retail(spark, sf0001)
     root = fresh()
     silver, gold = f"{root}/silver_orders", f"{root}/gold_daily"
-    write_table(r.orders, silver)
-    before = spark.read.parquet(silver).checkpoint(eager=True)
-    write_table(metrics.orders_by_date(before), gold)
-    upserts.upsert_table(spark, silver, r.raw("raw_order_updates"), ["order_id"])
-    after = read_table(spark, silver)
-    assert_same_rows(spark_rows(after), spark_rows(r.merged_orders))
-    upserts.refresh_daily_table(spark, gold, before, after)
+    delivery = r.raw("raw_order_updates")
+    if buckets:
+        upserts.write_bucketed(r.orders, silver, ["order_id"], buckets)
+    else:
+        write_table(r.orders, silver)
+
+    def stored():
+        return upserts.read_bucketed(spark, silver)
+
+    write_table(metrics.orders_by_date(stored()), gold)
+    before = upserts.touched_rows(stored(), delivery, ["order_id"]).checkpoint(eager=True)
+    upserts.upsert_table(spark, silver, delivery, ["order_id"], buckets=buckets)
+    assert_same_rows(spark_rows(stored()), spark_rows(r.merged_orders))
+    upserts.upsert_table(spark, silver, delivery, ["order_id"], buckets=buckets)
+    assert_same_rows(spark_rows(stored()), spark_rows(r.merged_orders))
+    after = stored()
+    upserts.refresh_daily_table(spark, gold, before, upserts.touched_rows(after, delivery, ["order_id"]), after)
     assert_same_rows(spark_rows(read_table(spark, gold)), spark_rows(metrics.orders_by_date(r.merged_orders)))
