@@ -41,3 +41,12 @@ class Layout:
 
     def gold(self, name: str) -> str:
         return f"{self.gold_dir.rstrip('/')}/gold_{name}"
+
+
+def write_layer_table(df, layout: Layout, layer: str, name: str, mode: str = "overwrite") -> str:
+    """Write ``df`` as table ``name`` of ``layer`` (bronze, silver or gold); returns its path."""
+    from strata.sources.tables import write_table
+    paths = {"bronze": layout.bronze, "silver": layout.silver, "gold": layout.gold}
+    if layer not in paths:
+        raise ValueError(f"unknown layer {layer!r}")
+    return write_table(df, paths[layer](name), mode=mode, fmt=layout.fmt)

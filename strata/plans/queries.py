@@ -121,6 +121,11 @@ def add_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.add_lineage(Retail(spark, folder).raw("raw_regions"))
 
 
+def scan_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """One Parquet table, the orders feed, read as it is."""
+    return feeds.scan_parquet(spark, f"{folder.rstrip('/')}/raw_orders.parquet")
+
+
 def scan_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All files of the orders feed matched by its file-name pattern."""
     return feeds.scan_feed(spark, folder, "raw_orders*.parquet")
