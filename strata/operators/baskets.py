@@ -8,7 +8,7 @@ task holds more than two blocks whatever the basket size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.metrics import day_of
@@ -29,7 +29,8 @@ def baskets(orders: DataFrame, exclude_customers: tuple[str, ...] = (GUEST_ACCOU
 def co_purchase_pairs(items: DataFrame, min_baskets: int = 2, block_size: int = 512) -> DataFrame:
     """Pairs (product_a < product_b) in at least ``min_baskets`` baskets, with baskets and customers."""
     basket = ["customer_id", "order_date"]
-    sized = items.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*basket)))
+    sizes = items.groupBy(*basket).agg(F.count(F.lit(1)).alias("__n"))
+    sized = items.join(sizes, basket)
     blocks = F.greatest(F.lit(1), F.ceil(F.col("__n") / F.lit(block_size))).cast("int")
     tagged = sized.select(*basket, "product_id", blocks.alias("__nb"),
                           F.pmod(F.xxhash64("product_id"), blocks).cast("int").alias("__b"))

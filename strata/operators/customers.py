@@ -105,3 +105,22 @@ def top_customers(orders: DataFrame, customers: DataFrame, n: int = 100) -> Data
         F.col("customer_id").alias("__cid"), "name")
     j = ranked.join(names, ranked["customer_id"] == names["__cid"], "left")
     return j.select("rank", "customer_id", "name", "order_count", "revenue")
+
+
+def order_sessions(orders: DataFrame, gap_days: int = 7) -> DataFrame:
+    """Shopping sessions: a customer's order days split where the gap exceeds ``gap_days``.
+
+    Per customer and session: session number (1, 2, ... in time order),
+    first and last day, active days, orders and revenue. The window per
+    customer runs over one row per order day.
+    """
+    daily = (_buying(orders).groupBy("customer_id", "order_date")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue")))
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    gap = F.datediff("order_date", F.lag("order_date").over(w))
+    starts = daily.withColumn("__new", F.when(gap.isNull() | (gap > gap_days), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "session", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return numbered.groupBy("customer_id", "session").agg(
+        F.min("order_date").alias("start_date"), F.max("order_date").alias("end_date"),
+        F.count(F.lit(1)).alias("active_days"), F.sum("n").alias("orders"), F.sum("revenue").alias("revenue"))

@@ -511,3 +511,8 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of status changes between consecutive order versions, both deliveries."""
     r = Retail(spark, folder)
     return history.order_status_transitions(r.raw("raw_orders"), r.raw("raw_order_updates"))
+
+
+def order_sessionization(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer shopping sessions separated by more than seven days without an order."""
+    return customers.order_sessions(Retail(spark, folder).orders, 7)
