@@ -6,8 +6,6 @@ allows it, so a join sees one row per group instead of one per order.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,9 +207,6 @@ def products_never_sold(products: DataFrame, orders: DataFrame) -> DataFrame:
                             ["product_id", "name", "category", "list_price"])
 
 
-def as_date(value: str | dt.date) -> Column:
-    return F.lit(value).cast("date")
-
 
 def revenue_by_channel_month(orders: DataFrame) -> DataFrame:
     """Orders and revenue per sales channel and calendar month (NULL month: no valid day)."""

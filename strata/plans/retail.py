@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import entities
-from strata.operators.cleaning import clean_strings
 from strata.operators.enrich import enrich_orders
 
 # The raw feeds, one Parquet table each.
@@ -49,10 +48,6 @@ class Retail:
     def orders(self) -> DataFrame:
         return entities.silver_orders(self.raw("raw_orders"))
 
-    @cached_property
-    def order_updates_clean(self) -> DataFrame:
-        return clean_strings(self.raw("raw_order_updates"))
-
     @cached_property
     def merged_orders(self) -> DataFrame:
         """Silver orders after merging the later delivery: latest version per order."""
