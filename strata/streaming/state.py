@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 
 from strata.session import ship_by_value
@@ -20,20 +21,17 @@ def _rank(values) -> tuple:
 
 
 def _plain(v):
-    if v is None:
+    # Arrow hands missing integers to pandas as NaN floats; whole floats are integers here.
+    if v is None or v != v:
         return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        v = v.item()
     if isinstance(v, float) and v.is_integer():
         return int(v)
     return v
 
 
+_NAMES = ("ts",) + VERSION_COLUMNS
+
+
 def advance_version(key, frames, state):
     """Keep the latest version of one order; emit (-1, old) and (+1, new) on a change.
 
@@ -43,22 +41,19 @@ def advance_version(key, frames, state):
     """
     best = tuple(state.get) if state.exists else None
     start = best
-    names = ("ts",) + VERSION_COLUMNS
+    best_rank = None if best is None else _rank(best)
     for pdf in frames:
-        for row in pdf.itertuples(index=False):
-            cand = tuple(_plain(getattr(row, c)) for c in names)
-            if best is None or _rank(cand) > _rank(best):
-                best = cand
+        for raw in zip(*[pdf[c].tolist() for c in _NAMES]):
+            cand = tuple(_plain(v) for v in raw)
+            rank = _rank(cand)
+            if best_rank is None or rank > best_rank:
+                best, best_rank = cand, rank
     if best == start:
         return
     state.update(best)
-    out = []
-    for sign, version in ((-1, start), (1, best)):
-        if version is not None:
-            v = dict(zip(names, version))
-            out.append({"order_id": key[0], "sign": sign, "order_date": v["order_date"],
-                        "amount": v["amount"], "status": v["status"]})
-    yield pd.DataFrame(out, columns=list(DELTA_COLUMNS))
+    out = [[key[0], sign, version[6], version[5], version[7]]
+           for sign, version in ((-1, start), (1, best)) if version is not None]
+    yield pd.DataFrame(np.array(out, dtype=object), columns=list(DELTA_COLUMNS))
 
 
 ship_by_value(sys.modules[__name__])
