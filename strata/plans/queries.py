@@ -492,7 +492,7 @@ def customer_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def clv_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted revenue per customer over the next 90 days."""
-    return models.clv_forecast(Retail(spark, folder).orders, 90, seed=42)
+    return models.clv_forecast(Retail(spark, folder).orders, 90)
 
 
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,7 +204,8 @@ def test_models_beat_simple_predictors_on_held_out_data(spark, sf001):
     orders = Retail(spark, sf001).orders
     check = models.clv_backtest(orders, 90).first()
     assert check["customers"] > 0
-    assert check["model_rmse"] < check["mean_rmse"]
+    assert check["model_rmse"] < check["previous_rmse"] < check["mean_rmse"]
+    assert check["model_mae"] < check["previous_mae"]
     segs = models.customer_kmeans_segments(orders, k=4)
     counts = {r[0]: r[1] for r in segs.groupBy("segment").count().collect()}
     assert set(counts) == {0, 1, 2, 3}
