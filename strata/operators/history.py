@@ -25,13 +25,35 @@ def distinct_versions(df: DataFrame, key: str, order_by: str) -> DataFrame:
                            for c in cleaned.columns])
 
 
+def number_versions(versions: DataFrame, key: str, order_by: str) -> DataFrame:
+    """Add ``version`` (1, 2, ... in time order) and ``valid_to`` (the next version's time).
+
+    Versions are ranked inside (key, day) and offset by the number of the
+    key's versions on earlier days, a prefix sum over one row per day with
+    versions. So no window holds all versions of a key, however many a
+    single key has.
+    """
+    day = F.to_date(order_by).alias("__day")
+    with_day = versions.select("*", day)
+    inside = Window.partitionBy(key, "__day").orderBy(order_by)
+    ranked = with_day.select("*", F.row_number().over(inside).alias("__r"),
+                             F.lead(order_by).over(inside).alias("__next"))
+    days = with_day.groupBy(key, "__day").agg(F.count(F.lit(1)).alias("__n"), F.min(order_by).alias("__first"))
+    across = Window.partitionBy(key).orderBy("__day")
+    offsets = days.select(
+        key, "__day",
+        F.coalesce(F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("__before"),
+        F.lead("__first").over(across).alias("__next_day"))
+    j = ranked.join(offsets, [key, "__day"])
+    return j.select(*versions.columns, (F.col("__before") + F.col("__r")).cast("int").alias("version"),
+                    F.coalesce("__next", "__next_day").alias("valid_to"))
+
+
 def customer_scd2_history(raw_customers: DataFrame) -> DataFrame:
     """Each distinct customer version with the period during which it was current."""
     versions = distinct_versions(raw_customers, "customer_id", "updated_at")
-    w = Window.partitionBy("customer_id").orderBy("updated_at")
-    numbered = versions.select(
-        "*", F.row_number().over(w).alias("version"),
-        F.lead("updated_at").over(w).alias("valid_to"))
+    numbered = number_versions(versions, "customer_id", "updated_at")
     return numbered.select("customer_id", "version", *TRACKED_CUSTOMER_COLUMNS,
                            F.col("updated_at").alias("valid_from"), "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))

@@ -98,3 +98,16 @@ def test_repeated_dimension_key_multiplies_orders(spark):
 def test_decimal_amount_text_sums_exactly(spark):
     df = spark.createDataFrame([("r", "0.10"), ("r", "0.20"), ("r", " n/a ")], "region_id string, amount string")
     assert rows(metrics.revenue_by_region(df)) == [("r", Decimal("0.30"))]
+
+
+def test_version_numbers_across_days_match_a_plain_count(spark):
+    from strata.operators.history import number_versions
+    base = dt.datetime(2024, 1, 1)
+    # Made-up versions: one busy key with several versions on some days, and a quiet key.
+    times = [base + dt.timedelta(hours=h) for h in (0, 1, 5, 30, 31, 80, 200, 201, 202)]
+    data = [("busy", t) for t in times] + [("quiet", base + dt.timedelta(days=3))]
+    df = spark.createDataFrame(data, "k string, ts timestamp")
+    got = sorted((r["k"], r["ts"], r["version"], r["valid_to"]) for r in number_versions(df, "k", "ts").collect())
+    expected = [("busy", t, i + 1, times[i + 1] if i + 1 < len(times) else None) for i, t in enumerate(times)]
+    expected.append(("quiet", base + dt.timedelta(days=3), 1, None))
+    assert got == sorted(expected)
