@@ -150,13 +150,15 @@ def test_co_purchase_pairs_split_large_baskets_exactly(spark):
         assert got == expected
 
 
-def test_null_profile_matches_pandas(spark):
+@pytest.mark.parametrize("table", ["raw_customers", "raw_products", "raw_regions", "raw_orders",
+                                   "raw_order_updates"])
+def test_null_profile_matches_pandas(spark, table):
     from tests.conftest import odd_dir
     folder = odd_dir() or None
     if folder is None:
         pytest.skip("no odd-row tables")
-    raw = spark.read.parquet(f"{folder}/raw_customers.parquet")
-    got = {r["column_name"]: r for r in profiling.null_profile(raw, "raw_customers").collect()}
+    raw = spark.read.parquet(f"{folder}/{table}.parquet")
+    got = {r["column_name"]: r for r in profiling.null_profile(raw, table).collect()}
     pdf = raw.toPandas()
     for col in pdf.columns:
         s = pdf[col]
