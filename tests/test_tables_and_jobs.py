@@ -130,3 +130,35 @@ def test_stored_upsert_and_refresh_by_days_equal_full_rebuild(spark, sf0001, buc
     after = stored()
     upserts.refresh_daily_table(spark, gold, before, upserts.touched_rows(after, delivery, ["order_id"]), after)
     assert_same_rows(spark_rows(read_table(spark, gold)), spark_rows(metrics.orders_by_date(r.merged_orders)))
+
+
+def test_ingest_fails_on_a_feed_without_files(spark, sf0001):
+    layout = Layout.under(fresh(), sf0001, feeds={"orders": "raw_orders*.parquet", "returns": "returns*.parquet"})
+    with pytest.raises(Exception):
+        jobs.bronze_ingest(spark, layout).collect()
+
+
+def test_schema_differences_name_every_kind(spark):
+    from strata.operators.profiling import schema_differences
+    found = spark.createDataFrame([], "order_id bigint, amount double, extra string")
+    rows = {r[0]: (r[1], r[2], r[3]) for r in schema_differences(found, "order_id bigint, amount string, "
+                                                                          "status string").collect()}
+    assert rows == {"order_id": ("bigint", "bigint", "ok"), "amount": ("string", "double", "type_changed"),
+                    "status": ("string", None, "missing"), "extra": (None, "string", "extra")}
+
+
+def test_metric_columns_of_the_orders_feed(spark, sf0001):
+    from strata.plans import queries
+    assert [tuple(r) for r in queries.infer_metric_columns(spark, sf0001).collect()] == [("amount", "order_date")]
+
+
+def test_quarantine_puts_each_order_in_exactly_one_table(spark, sf0001):
+    from strata.operators.validation import ORDER_RULES, split_valid, with_reasons
+    r = Retail(spark, sf0001)
+    checked = with_reasons(r.orders, r.customers, r.products, r.regions)
+    valid, broken = split_valid(checked)
+    ids = r.orders.select("order_id")
+    assert valid.count() + broken.count() == ids.count()
+    assert valid.join(broken, "order_id", "inner").count() == 0
+    for row in broken.select("reasons").collect():
+        assert row[0] and list(row[0]) == [x for x in ORDER_RULES if x in row[0]]
