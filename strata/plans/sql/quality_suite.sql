@@ -1,4 +1,5 @@
 -- Row-count, NULL and duplicate checks of the orders feed (minimum 1 row, 50 percent NULLs).
+-- Shares in messages are rounded half up from their shortest decimal form, as Java formats them.
 WITH c AS (
     SELECT COUNT(*) AS n, COUNT(DISTINCT order_id) AS k,
            greatest(COUNT(*) - COUNT(order_id), COUNT(*) - COUNT(customer_id),
@@ -13,7 +14,8 @@ SELECT 'raw_orders' AS dataset, 'row_count' AS check_name, n >= 1 AS passed, CAS
 UNION ALL
 SELECT 'raw_orders', 'nulls', COALESCE(worst * 100 / n <= 50.0, TRUE),
        CASE WHEN n > 0 THEN worst * 100 / n END,
-       CASE WHEN n > 0 THEN printf('worst NULL share %.2f%%, limit %.2f%%', worst * 100 / n, 50.0)
+       CASE WHEN n > 0 THEN printf('worst NULL share %.2f%%, limit %.2f%%',
+                                 round(CAST(CAST(worst * 100 / n AS VARCHAR) AS DECIMAL(38,10)), 2), 50.0)
             ELSE 'no rows' END FROM c
 UNION ALL
 SELECT 'raw_orders', 'duplicates', n - k = 0, CAST(n - k AS DOUBLE),
