@@ -46,6 +46,8 @@ def read_statement(path: Path | str) -> str:
 def compose(body: str) -> str:
     """Prepend the shared views to a statement over the raw tables."""
     views = ",\n".join(f"{v} AS (\n{_read(SQL_DIR / 'views' / f'{v}.sql')}\n)" for v in VIEW_ORDER)
+    if body[:15].upper() == "WITH RECURSIVE ":
+        return f"WITH RECURSIVE {views},\n{body[15:]}"
     if body[:5].upper() == "WITH ":
         return f"WITH {views},\n{body[5:]}"
     return f"WITH {views}\n{body}"
