@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import repeat
+from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 
+from strata.llm.text import BLOCK_BYTES, LOWER, SPACE, text_bytes
+
 CACHE_WORDS = 800_000
-_CASE = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _LETTERS = np.zeros(256, bool)
 _LETTERS[97:123] = True
 # ASCII marks without the apostrophe, which starts contractions, and without < and >, which special tokens hold.
@@ -42,47 +44,41 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.index: dict[bytes, int] = {}
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.sizes = np.zeros(1 << 16, np.int64)
-        self.flat = np.zeros(1 << 18, np.uint32)
-        self.used = 0
-
-    def _store(self, word: bytes, ids: list[int]) -> None:
-        k, n = len(self.index), len(ids)
-        if k == len(self.starts):
-            self.starts, self.sizes = (np.concatenate([a, np.zeros_like(a)]) for a in (self.starts, self.sizes))
-        while self.used + n > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        self.flat[self.used:self.used + n] = ids
-        self.index[word], self.starts[k], self.sizes[k] = k, self.used, n
-        self.used += n
+        self.starts = np.zeros(0, np.int64)
+        self.sizes = np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.uint32)
 
     def _learn(self, words: set[bytes]) -> None:
         """Add words to the cache; a run of a-z passes the earlier steps unchanged and goes straight to the model."""
-        other = []
-        for word in words:
-            if _PLAIN(word):
-                self._store(word, [t.id for t in self.model.tokenize(word.decode())])
-            else:
-                other.append(word)
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in other],
-                                                   add_special_tokens=False)
-        for word, e in zip(other, encoded):
-            self._store(word, e.ids)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids (uint32) of one text; null counts as empty."""
-        raw = (text or "").encode("utf-8", "replace")
-        # Combining marks (lead bytes 0xCC, 0xCD) may compose with a letter of one case only, and
-        # special tokens are matched in their own case: such texts keep their case for the library.
-        if not (b"\xcc" in raw or b"\xcd" in raw or b"<|" in raw):
-            data = np.frombuffer(raw.translate(_CASE), np.uint8)
-            # A mark after an ASCII letter starts a token run of its own, so it can be a word of its own.
-            cuts = np.flatnonzero(_LETTERS[data[:-1]] & _MARKS[data[1:]]) + 1
-            raw = np.insert(data, cuts, 32).tobytes()
-        words = raw.split()
-        if not words:
-            return np.zeros(0, np.uint32)
+        plain = [w for w in words if _PLAIN(w)]
+        other = [w for w in words if not _PLAIN(w)]
+        ids = [[t.id for t in self.model.tokenize(w.decode())] for w in plain]
+        ids += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in other],
+                                                                add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.index.update(zip(plain + other, range(len(self.index), len(self.index) + len(ids))))
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids (uint32) of consecutive UTF-8 texts, and where each text's ids start and end."""
+        text = LOWER[data]
+        # A mark after an ASCII letter starts a token run of its own, so it can be a word of its own.
+        cuts = np.flatnonzero(_LETTERS[text[:-1]] & _MARKS[text[1:]]) + 1
+        # Combining marks (lead bytes 0xCC, 0xCD) may compose with a letter of one case only, and special
+        # tokens ("<|...|>") are matched in their own case: such texts stay as they are.
+        odd = np.flatnonzero((data == 0xCC) | (data == 0xCD) | ((data == 60) & (np.append(data[1:], 0) == 124)))
+        for row in np.unique(np.searchsorted(offsets, odd, "right") - 1).tolist():
+            low, high = offsets[row], offsets[row + 1]
+            text[low:high] = data[low:high]
+            cuts = cuts[(cuts <= low) | (cuts >= high)]
+        cuts = np.sort(np.concatenate([cuts, offsets[1:-1]]))
+        text = np.insert(text, cuts, 32)
+        gap = SPACE[text]
+        starts = np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
+        bounds = np.searchsorted(starts, offsets + np.searchsorted(cuts, offsets))
+        words = text.tobytes().split()
         if len(self.index) > CACHE_WORDS:
             self._forget()
         at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
@@ -91,8 +87,9 @@ class WordEncoder:
             self._learn({words[i] for i in new})
             at[new] = [self.index[words[i]] for i in new]
         sizes = self.sizes[at]
-        ends = np.cumsum(sizes)
-        return self.flat[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(ends[-1])]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.flat[np.repeat(self.starts[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, ends[bounds]
 
 
 def encoder(path: str) -> WordEncoder:
@@ -102,8 +99,13 @@ def encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
-def encode_column(column: pa.Array, path: str, end_id: int):
-    """Ids of each row's text with ``end_id`` appended, row by row."""
-    enc = encoder(path)
-    for text in column:
-        yield np.append(enc.encode(text.as_py()), np.uint32(end_id))
+def encode_column(column: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
+    """Ids of each row's text with ``end_id`` appended, row by row; null text counts as empty."""
+    data, offsets = text_bytes(column)
+    row, enc = 0, encoder(path)
+    while row < len(column):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        ids, bounds = enc.encode(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            yield np.append(ids[low:high], np.uint32(end_id))
+        row = end

@@ -1,24 +1,20 @@
 """Near-duplicate documents by a token-group matrix over their shingle sets.
 
-Similar documents are first put into groups (equal min-hashes). The matrix
-holds the union of each group's tokens: a token's row lists the groups that
+Similar documents are first put into groups: a document joins the most typical
+holder of the token that it shares with most others. The matrix holds the union of each group's tokens: a token's row lists the groups that
 have it. A document can only link to a member of a group whose union overlaps
 it enough, so it counts its tokens in the matrix and opens the groups that
 reach the bound (Li et al., "LES3", 2021). By the prefix principle the rarest
 tokens of both sides decide that, so only those are stored and joined.
 
-Inside an opened group the work stays linear in its size. Small groups are
-compared outright. In a large one every document is compared with one centre.
-Take two documents of the group that link: if neither shares a difference to
-the centre with the other, their differences add up, and then both link to the
-centre as well. Only documents that share such a difference remain, and they
-form the groups of the next round. No link between components is lost.
+Small opened groups are compared outright. In a large one every document is
+first compared with the group's most typical one. Those that link to it are
+connected already; only the rest are compared with the whole group, in blocks
+of bounded size that are spread over the tasks.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +26,7 @@ from strata.session import shared_dir
 
 SLOTS = 1 << 21
 CHUNK_TOKENS = 1 << 22
-SMALL_GROUP = 24
+BLOCK = 256
 MIN_HITS = 4
 _U = np.uint64
 
@@ -79,18 +75,18 @@ def _common_tokens(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _fingerprints(docs: DataFrame, words: int, percent: int, levels) -> DataFrame:
-    """Per document: its set's size and identity, its rarest tokens, its group, and how common its tokens are."""
+    """Per document: its set's size and identity, its rarest tokens, and how common its tokens are."""
 
     def describe(batches):
         rank = levels.value
         for batch in batches:
-            n, ids, tokens, groups, common = [], [], [], [], []
+            n, ids, tokens, common = [], [], [], []
             for block in hashed_words(batch.column(1)):
                 for _, row in block.rows():
                     s = shingle_set(row, words)
                     n.append(len(s))
                     if not len(s):
-                        for column, value in ((ids, b""), (tokens, []), (groups, 0), (common, 0.0)):
+                        for column, value in ((ids, b""), (tokens, []), (common, 0.0)):
                             column.append(value)
                         continue
                     other = mix(s)
@@ -100,26 +96,36 @@ def _fingerprints(docs: DataFrame, words: int, percent: int, levels) -> DataFram
                     keep = len(s) - need + min(MIN_HITS, need)
                     order = np.lexsort([other, level])[:keep] if keep < len(s) else np.arange(len(s))
                     tokens.append(s[order].view(np.int64))
-                    groups.append(int(mix(other.min() + s.min()[None] * _U(3)).view(np.int64)[0]))
                     common.append(float(level.mean()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(tokens, pa.list_(pa.int64())), pa.array(groups, pa.int64()), pa.array(common, pa.float64())],
-                ["doc_id", "n_shingles", "set_id", "tokens", "grp", "common"])
+                 pa.array(tokens, pa.list_(pa.int64())), pa.array(common, pa.float64())],
+                ["doc_id", "n_shingles", "set_id", "tokens", "common"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, set_id binary, tokens array<long>, grp long, common double")
+        describe, "doc_id long, n_shingles long, set_id binary, tokens array<long>, common double")
 
 
 def _opened_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, doc_id) of each group's members and of the documents that must be compared with them."""
-    tokens = sets.select("doc_id", "n_shingles", "grp", F.explode("tokens").alias("token"))
-    matrix = tokens.select("token", F.col("grp").alias("key")).distinct()
-    hits = tokens.join(matrix, "token").where("key != grp").groupBy("key", "doc_id").agg(
-        F.count("*").alias("hits"), F.first("n_shingles").alias("n"))
-    bound = F.least(F.lit(MIN_HITS), F.ceil(F.col("n") * percent / 100))
-    opened = hits.where(F.col("hits") >= bound).select("key", "doc_id")
-    return sets.select(F.col("grp").alias("key"), "doc_id").unionByName(opened)
+    """(key, doc_id, common) of each group's members and of the other documents that may link to them.
+
+    Two sets that link share at least ``need`` of their stored tokens.
+    """
+    need = F.least(F.lit(MIN_HITS), F.ceil(F.col("n_shingles") * percent / 100)).alias("need")
+    tokens = sets.select("doc_id", need, "common", F.explode("tokens").alias("token"))
+    repeated = tokens.groupBy("token").agg(F.count("*").alias("n"), F.max_by(
+        "doc_id", F.struct("common", "doc_id")).alias("centre")).where("n > 1")
+    able = (tokens.join(repeated, "token").groupBy("doc_id").agg(
+        F.count("*").alias("hits"), F.first("need").alias("need"), F.first("common").alias("common"),
+        F.max_by("centre", F.struct("n", "token")).alias("home"),
+        F.collect_list("token").alias("tokens")).where("hits >= need").checkpoint())  # a document has few rare tokens
+    tokens = able.select("doc_id", "need", "common", "home", F.explode("tokens").alias("token"))
+    matrix = tokens.select("token", F.col("home").alias("key")).distinct()
+    opened = (tokens.join(matrix, "token").where("key != home").groupBy("key", "doc_id").agg(
+        F.count("*").alias("hits"), F.first("need").alias("need"), F.first("common").alias("common"))
+        .where("hits >= need"))
+    return able.select(F.col("home").alias("key"), "doc_id", "common").unionByName(
+        opened.select("key", "doc_id", "common"))
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -132,62 +138,88 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def _compare_all(percent: int):
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many tokens each set on the left shares with each on the right."""
+
+    def entries(sets):
+        return np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+
+    (rows, a), (columns, b) = entries(left), entries(right)
+    both = np.intersect1d(a, b)
+    out = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, len(both), 4096):  # dense products over some thousand tokens at a time
+        part = both[low:low + 4096]
+        sides = []
+        for owner, tokens, n in ((rows, a, len(left)), (columns, b, len(right))):
+            at = np.minimum(np.searchsorted(part, tokens), len(part) - 1)
+            hit = part[at] == tokens
+            side = np.zeros((n, len(part)), np.float32)
+            side[owner[hit], at[hit]] = 1
+            sides.append(side)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def _compare_block(percent: int):
+    """Links between the open documents of one block and all of another, as few as connect what they connect."""
+
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_pylist()
+        ids = np.array(table["doc_id"].to_pylist(), np.int64)
+        is_open = np.array(table["left"].to_pylist(), bool)
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["tokens"]]
-        root, pairs = list(range(len(ids))), []
-        for i in range(len(ids)):
-            for j in range(i):
-                if root[i] != root[j] and linked(sets[i], sets[j], percent):
-                    pairs.append((ids[i], ids[j]))
-                    root = [root[j] if r == root[i] else r for r in root]
-        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+        left, right = np.flatnonzero(is_open), np.flatnonzero(~is_open)
+        pairs = []
+        if len(left) and len(right):
+            sizes = np.array([len(x) for x in sets], np.float64)
+            shared = overlaps([sets[i] for i in left], [sets[i] for i in right]).astype(np.float64)
+            union = sizes[left][:, None] + sizes[right] - shared
+            root: dict[int, int] = {}
+
+            def top(x):
+                while (up := root.get(x, x)) != x:
+                    x = up
+                return x
+
+            for i, j in np.argwhere(100 * shared >= percent * union).tolist():
+                a, b = int(ids[left[i]]), int(ids[right[j]])
+                if (ra := top(a)) != (rb := top(b)):
+                    root[ra] = rb
+                    pairs.append((a, b))
+        return pa.table({c: pa.array([p[i] for p in pairs], pa.int64()) for i, c in enumerate("ab")})
     return compare
 
 
 def _compare_with_centre(percent: int):
-    """Rows (key, doc_id, centre): a link to the centre where it is set, else a difference that forms a new group."""
-
     def compare(batches):
         for batch in batches:
-            out = [], [], []
-            for key, doc, centre, own, middle in zip(*(batch.column(i) for i in range(5))):
-                key, doc, centre = key.as_py(), doc.as_py(), centre.as_py()
-                own, middle = (np.frombuffer(x.as_py(), np.uint64) for x in (own, middle))
-                if doc != centre and linked(own, middle, percent):
-                    for column, value in zip(out, (key, doc, centre)):
-                        column.append(value)
-                apart = np.concatenate([np.setdiff1d(own, middle, True), np.setdiff1d(middle, own, True)])
-                # Linked sets differ in at most this many tokens, so the first few in a common order must meet.
-                apart = apart[:(100 - percent) * len(own) // percent + 1]
-                out[0].extend(mix(apart + _U(key % (1 << 64))).view(np.int64).tolist())
-                out[1].extend([doc] * len(apart))
-                out[2].extend([None] * len(apart))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["key", "doc_id", "centre"])
+            near = [linked(*(np.frombuffer(x.as_py(), np.uint64) for x in pair), percent)
+                    for pair in zip(batch.column(3), batch.column(4))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(near, pa.bool_())],
+                                             ["key", "doc_id", "centre", "near"])
     return compare
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough links (a, b) within the groups ``members`` (key, doc_id) to connect all that belong together."""
-    found = []
-    while True:
-        rows = members.join(sets.select("doc_id", "common"), "doc_id")
-        groups = (rows.groupBy("key").agg(F.count("*").alias("size"), F.max_by("doc_id", F.struct("common", "doc_id"))
-                                          .alias("centre")).where("size > 1"))
-        rows = members.join(groups, "key").checkpoint()
-        small = rows.where(F.col("size") <= SMALL_GROUP).join(sets.select("doc_id", "tokens"), "doc_id")
-        found.append(small.select("key", "doc_id", "tokens").groupBy("key")
-                     .applyInArrow(_compare_all(percent), "a long, b long").checkpoint())
-        large = rows.where(F.col("size") > SMALL_GROUP)
-        if large.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        middle = sets.select(F.col("doc_id").alias("centre"), F.col("tokens").alias("middle"))
-        compared = (large.join(sets.select("doc_id", "tokens"), "doc_id").join(middle, "centre")
-                    .select("key", "doc_id", "centre", "tokens", "middle")
-                    .mapInArrow(_compare_with_centre(percent), "key long, doc_id long, centre long").checkpoint())
-        found.append(compared.where("centre is not null").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")))
-        members = compared.where("centre is null").select("key", "doc_id").distinct()
+    """Enough links (a, b) within the groups ``members`` to connect all documents that belong together."""
+    groups = members.groupBy("key").agg(F.count("*").alias("size"), F.max_by(
+        "doc_id", F.struct("common", "doc_id")).alias("centre")).where("size > 1")
+    rows = members.select("key", "doc_id").join(groups, "key").checkpoint()
+    middle = sets.select(F.col("doc_id").alias("centre"), F.col("tokens").alias("middle"))
+    compared = (rows.join(sets, "doc_id").join(middle, "centre").select("key", "doc_id", "centre", "tokens", "middle")
+                .mapInArrow(_compare_with_centre(percent), "key long, doc_id long, centre long, near boolean")
+                .checkpoint())
+    rest = compared.where("not near").groupBy("key").agg(F.count("*").alias("n_open"))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    spread = (compared.join(rest, "key").join(groups.select("key", "size"), "key")
+              .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("n", blocks))
+    others = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
+    left = spread.where("not near").select("key", "doc_id", F.col("block").alias("i"), others.alias("j"),
+                                           F.lit(True).alias("left"))
+    right = spread.select("key", "doc_id", others.alias("i"), F.col("block").alias("j"), F.lit(False).alias("left"))
+    found = (left.unionByName(right).join(sets, "doc_id").groupBy("key", "i", "j")
+             .applyInArrow(_compare_block(percent), "a long, b long"))
+    near = compared.where("near and doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+    return near.unionByName(found).where("a != b").checkpoint()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -207,22 +239,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     prints = _fingerprints(docs, words, percent, levels).checkpoint()
     # Equal sets need no comparison: the smallest id stands for all of them.
     classes = prints.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("tokens", "grp", "common")])
+        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("tokens", "common")])
     classes = classes.checkpoint()
     members = _opened_groups(classes, percent).checkpoint()
-    shared = members.groupBy("key").count().where("count > 1").select("key")
-    members = members.join(shared, "key", "left_semi").checkpoint()
-    wanted = members.select("doc_id").distinct()
 
     def tokens(batches):
         for batch in batches:
             sets = [shingle_set(row, words).tobytes() for block in hashed_words(batch.column(1)) for _, row in block.rows()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), batch.column(2)],
-                                             ["doc_id", "tokens", "common"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "tokens"])
 
-    chosen = classes.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("common").alias("common"))
-    sets = (docs.join(chosen, "doc_id").mapInArrow(tokens, "doc_id long, tokens binary, common double")
-            .checkpoint())
+    sets = docs.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(
+        tokens, "doc_id long, tokens binary").checkpoint()
     roots = connected_components(_links(members, sets, percent))
     named = classes.select("set_id", "n_shingles", "doc_id").join(
         roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
