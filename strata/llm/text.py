@@ -20,12 +20,14 @@ BLOCK_BYTES = 1 << 21
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+NOT_WORD = SPACE.copy()  # ASCII controls and marks as well
+NOT_WORD[[i for i in range(128) if not chr(i).isalnum()]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _U = np.uint64
 _random = np.random.default_rng(20240229)
-_LETTER = _random.integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER] * ~SPACE
+_LETTER = _random.integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _GRAM = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | _U(1)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -77,9 +79,9 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def _hash_segment(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_segment(data: np.ndarray, row_starts: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start positions and hashes of the words of one stretch of bytes."""
-    space = SPACE[data]
+    space = gaps[data]
     after_gap = np.empty(len(data), bool)
     after_gap[0] = True
     after_gap[1:] = space[:-1]
@@ -88,23 +90,23 @@ def _hash_segment(data: np.ndarray, row_starts: np.ndarray) -> tuple[np.ndarray,
     if not len(starts):
         return starts, np.zeros(0, np.uint64)
     up, down = _power_tables(len(data))
-    sums = np.add.reduceat(_LETTER[data] * up[:len(data)], starts)
+    sums = np.add.reduceat((_LETTER * ~gaps)[data] * up[:len(data)], starts)
     return starts, mix(sums * down[starts])
 
 
-def _segment_end(data: np.ndarray, low: int) -> int:
+def _segment_end(data: np.ndarray, low: int, gaps_at: np.ndarray) -> int:
     """End of a stretch of about BLOCK_BYTES that cuts no word."""
     at = low + BLOCK_BYTES
     while at < len(data):
-        gaps = np.flatnonzero(SPACE[data[at:at + 4096]])
+        gaps = np.flatnonzero(gaps_at[data[at:at + 4096]])
         if len(gaps):
             return at + int(gaps[0])
         at += 4096
     return len(data)
 
 
-def hashed_words(column: pa.Array) -> Iterator[Words]:
-    """Words of every row, some rows at a time so that memory stays bounded by the longest text."""
+def hashed_words(column: pa.Array, gaps: np.ndarray = SPACE) -> Iterator[Words]:
+    """Words of every row, split at the bytes marked in ``gaps``; some rows at a time so that memory stays bounded by the longest text."""
     data, offsets = text_bytes(column)
     row = 0
     while row < len(column):
@@ -112,9 +114,9 @@ def hashed_words(column: pa.Array) -> Iterator[Words]:
         block, at = data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         starts, hashes, low = [], [], 0
         while low < len(block):
-            high = _segment_end(block, low)
+            high = _segment_end(block, low, gaps)
             inside = at[(at >= low) & (at < high)] - low
-            s, h = _hash_segment(block[low:high], inside)
+            s, h = _hash_segment(block[low:high], inside, gaps)
             starts.append(s + low)
             hashes.append(h)
             low = high
