@@ -258,6 +258,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have their component's smallest doc_id."""
+    others = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate components of all documents by three-word shingles that agree to nine tenths."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"), words=3, percent=90)

@@ -134,6 +134,19 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
         identify, "doc_id long, lang_pred string, score double")
 
 
+def drop_unidentified(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in some language, not ``und``."""
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    at = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.identify(t.as_py())[0] != "und" for t in batch.column(at)],
+                                        pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, by profiles that never saw the held-out fold."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

@@ -220,6 +220,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         score, f"doc_id long, score double, passages {PASSAGES}")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores under ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def keep(batches):
+        model = shared.value
+        for batch in batches:
+            yield batch.filter(pa.array([model.probability(model.evidence(*segments_of(t.as_py(), model))) < threshold
+                                         for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the held-out fold."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
