@@ -15,6 +15,8 @@ of bounded size that are spread over the tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ from strata.session import shared_dir
 SLOTS = 1 << 21
 CHUNK_TOKENS = 1 << 22
 BLOCK = 256
+MAX_BROADCAST = 1_000_000
 MIN_HITS = 4
 _U = np.uint64
 
@@ -112,10 +115,12 @@ def _opened_groups(sets: DataFrame, percent: int) -> DataFrame:
     Two sets that link share at least ``need`` of their stored tokens.
     """
     need = F.least(F.lit(MIN_HITS), F.ceil(F.col("n_shingles") * percent / 100)).alias("need")
-    tokens = sets.select("doc_id", need, "common", F.explode("tokens").alias("token"))
-    repeated = tokens.groupBy("token").agg(F.count("*").alias("n"), F.max_by(
-        "doc_id", F.struct("common", "doc_id")).alias("centre")).where("n > 1")
-    able = (tokens.join(repeated, "token").groupBy("doc_id").agg(
+    tokens = sets.select("doc_id", F.explode("tokens").alias("token"))
+    repeated = tokens.groupBy("token").count().where("count > 1").select("token")
+    live = tokens.join(repeated, "token").join(sets.select("doc_id", need, "common"), "doc_id").checkpoint()
+    centres = live.groupBy("token").agg(F.count("*").alias("n"), F.max_by(
+        "doc_id", F.struct("common", "doc_id")).alias("centre"))
+    able = (live.join(centres, "token").groupBy("doc_id").agg(
         F.count("*").alias("hits"), F.first("need").alias("need"), F.first("common").alias("common"),
         F.max_by("centre", F.struct("n", "token")).alias("home"),
         F.collect_list("token").alias("tokens")).where("hits >= need").checkpoint())  # a document has few rare tokens
@@ -161,13 +166,18 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare_block(percent: int):
-    """Links between the open documents of one block and all of another, as few as connect what they connect."""
+    """Links between the left and the right documents, as few as connect what they connect.
+
+    Without a column ``left`` all documents are compared with each other.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         ids = np.array(table["doc_id"].to_pylist(), np.int64)
-        is_open = np.array(table["left"].to_pylist(), bool)
         sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["tokens"]]
-        left, right = np.flatnonzero(is_open), np.flatnonzero(~is_open)
+        left = right = np.arange(len(ids))
+        if "left" in table.column_names:
+            on_left = np.array(table["left"].to_pylist(), bool)
+            left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left)
         pairs = []
         if len(left) and len(right):
             sizes = np.array([len(x) for x in sets], np.float64)
@@ -201,25 +211,31 @@ def _compare_with_centre(percent: int):
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Enough links (a, b) within the groups ``members`` to connect all documents that belong together."""
-    groups = members.groupBy("key").agg(F.count("*").alias("size"), F.max_by(
-        "doc_id", F.struct("common", "doc_id")).alias("centre")).where("size > 1")
-    rows = members.select("key", "doc_id").join(groups, "key").checkpoint()
-    middle = sets.select(F.col("doc_id").alias("centre"), F.col("tokens").alias("middle"))
-    compared = (rows.join(sets, "doc_id").join(middle, "centre").select("key", "doc_id", "centre", "tokens", "middle")
+    small = members.where(F.col("size") <= BLOCK).select("key", "doc_id")
+    found = [small.join(sets, "doc_id").groupBy("key").applyInArrow(_compare_block(percent), "a long, b long")]
+    large = members.where(F.col("size") > BLOCK)
+    if not large.isEmpty():
+        found += _links_of_large_groups(large, sets, percent)
+    return reduce(DataFrame.unionByName, found).where("a != b").checkpoint()
+
+
+def _links_of_large_groups(members: DataFrame, sets: DataFrame, percent: int) -> list[DataFrame]:
+    middle = sets.join(members.select(F.col("centre").alias("doc_id")).distinct(), "doc_id").select(
+        F.col("doc_id").alias("centre"), F.col("tokens").alias("middle"))
+    compared = (members.join(sets, "doc_id").join(middle, "centre").select("key", "doc_id", "centre", "tokens", "middle")
                 .mapInArrow(_compare_with_centre(percent), "key long, doc_id long, centre long, near boolean")
                 .checkpoint())
-    rest = compared.where("not near").groupBy("key").agg(F.count("*").alias("n_open"))
+    rest = compared.where("not near").select("key").distinct()
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    spread = (compared.join(rest, "key").join(groups.select("key", "size"), "key")
+    spread = (compared.join(rest, "key").join(members.select("key", "size").distinct(), "key")
               .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("n", blocks))
     others = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
     left = spread.where("not near").select("key", "doc_id", F.col("block").alias("i"), others.alias("j"),
                                            F.lit(True).alias("left"))
     right = spread.select("key", "doc_id", others.alias("i"), F.col("block").alias("j"), F.lit(False).alias("left"))
-    found = (left.unionByName(right).join(sets, "doc_id").groupBy("key", "i", "j")
-             .applyInArrow(_compare_block(percent), "a long, b long"))
-    near = compared.where("near and doc_id != centre").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
-    return near.unionByName(found).where("a != b").checkpoint()
+    far = (left.unionByName(right).join(sets, "doc_id").groupBy("key", "i", "j")
+           .applyInArrow(_compare_block(percent), "a long, b long"))
+    return [compared.where("near").select(F.col("doc_id").alias("a"), F.col("centre").alias("b")), far]
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -241,14 +257,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = prints.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("tokens", "common")])
     classes = classes.checkpoint()
-    members = _opened_groups(classes, percent).checkpoint()
+    members = _opened_groups(classes, percent)
+    groups = members.groupBy("key").agg(F.count("*").alias("size"), F.max_by(
+        "doc_id", F.struct("common", "doc_id")).alias("centre")).where("size > 1")
+    members = members.select("key", "doc_id").join(groups, "key").checkpoint()
+    wanted = members.select("doc_id").distinct().checkpoint()
+    if wanted.count() <= MAX_BROADCAST:
+        wanted = F.broadcast(wanted)  # 8 bytes each; more of them are joined by a shuffle
 
     def tokens(batches):
         for batch in batches:
             sets = [shingle_set(row, words).tobytes() for block in hashed_words(batch.column(1)) for _, row in block.rows()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "tokens"])
 
-    sets = docs.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(
+    sets = docs.join(wanted, "doc_id").mapInArrow(
         tokens, "doc_id long, tokens binary").checkpoint()
     roots = connected_components(_links(members, sets, percent))
     named = classes.select("set_id", "n_shingles", "doc_id").join(
