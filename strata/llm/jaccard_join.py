@@ -26,7 +26,7 @@ from strata.llm.text import hashed_words, mix, shingle_set
 from strata.operators.graph import connected_components
 from strata.session import shared_dir
 
-SLOTS = 1 << 21
+SLOTS = 1 << 18
 CHUNK_TOKENS = 1 << 22
 BLOCK = 256
 MAX_BROADCAST = 1_000_000
