@@ -6,6 +6,7 @@ from pyspark.sql.types import DataType, DecimalType, NumericType, StringType
 
 # Money: two decimal places; sums of it widen to DECIMAL(28,2).
 AMOUNT_TYPE = DecimalType(18, 2)
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def amount_value(c: Column, data_type: DataType | None = None) -> Column:
@@ -20,8 +21,11 @@ def amount_value(c: Column, data_type: DataType | None = None) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    """Text with surrounding white space read as a double; NULL when no number."""
-    return c.try_cast("double")
+    """Decimal text with surrounding white space read as a double; NULL for anything else.
+
+    Words that a cast would take (``NaN``, ``Infinity``) and type suffixes (``12.5d``) are no numbers.
+    """
+    return F.when(c.cast("string").rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def parse_day(c: Column, data_type: DataType | None = None) -> Column:

@@ -11,27 +11,21 @@ from strata.operators import sketches
 from strata.operators.metrics import amount_of, day_of
 
 
-def approx_unique_customers_by_day(orders: DataFrame, rsd: float = 0.01,
-                                   exact_below: int = 10_000) -> DataFrame:
+def approx_unique_customers_by_day(orders: DataFrame, lg_buckets: int = 14) -> DataFrame:
     """Exact orders and estimated distinct customers per valid order day.
 
-    HyperLogLog++ with relative standard deviation ``rsd``: its registers are
-    merged across partitions, so memory per day is fixed however many orders
-    it has, and at 0.01 a 5 percent error is over six standard deviations.
-    Spark's sketch has no sparse mode, so on small days two customers can
-    share a register; days estimated under ``exact_below`` customers are
-    therefore counted exactly, which holds at most that many ids per day.
+    Each day has one HyperLogLog sketch with at most 2 ** ``lg_buckets``
+    buckets, merged across partitions, so memory per day is bounded however
+    many orders it has. Small days are kept sparsely and so are near exact; at
+    14 the relative standard error is under 1 percent. A day whose customers
+    are all NULL has 0.
     """
     day = day_of(orders, "order_date")
     dated = orders.where(day.isNotNull()).select(day.alias("order_date"), "customer_id")
-    sketch = dated.groupBy("order_date").agg(
+    customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_buckets))
+    return dated.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("sketch"))
-    small = sketch.where(F.col("sketch") < exact_below).select("order_date")
-    exact = (dated.join(small, "order_date", "left_semi").groupBy("order_date")
-             .agg(F.count_distinct("customer_id").cast("double").alias("exact")))
-    j = sketch.join(exact, "order_date", "left")
-    return j.select("order_date", "orders", F.coalesce("exact", "sketch").alias("estimated_customers"))
+        F.coalesce(customers, F.lit(0)).cast("double").alias("estimated_customers"))
 
 
 def approx_amount_quantiles_by_region(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -52,6 +52,16 @@ def latest_per_key(df: DataFrame, key_columns: list[str], order_by: str,
     return grouped.select(*[qcol(c) if c in keys else F.col(_PACK)[c].alias(c) for c in df.columns])
 
 
+def latest_copy_per_key(df: DataFrame, key_columns: list[str], order_by: str) -> DataFrame:
+    """``latest_per_key`` for tables whose rows of equal key and ``order_by`` are copies.
+
+    Each column is an aggregate of its own, so a query that needs few columns
+    reads, sorts and shuffles only those.
+    """
+    latest = [F.max_by(qcol(c), F.struct(qcol(order_by))).alias(c) for c in df.columns if c not in key_columns]
+    return df.groupBy(*[qcol(k) for k in key_columns]).agg(*latest).select(*[qcol(c) for c in df.columns])
+
+
 def any_per_key(df: DataFrame, key_columns: list[str]) -> DataFrame:
     """Keep one arbitrary row per key (NULL is one key value)."""
     return df.dropDuplicates(list(key_columns))
@@ -59,7 +69,8 @@ def any_per_key(df: DataFrame, key_columns: list[str]) -> DataFrame:
 
 def dedup_by_key(df: DataFrame, key_columns: list[str], order_by: str = "updated_at",
                  tie_break: list[str] | None = None) -> DataFrame:
-    """Latest row per key when ``order_by`` exists, else any row per key."""
-    if order_by in df.columns:
-        return latest_per_key(df, key_columns, order_by, tie_break)
+    """Latest row per key by ``order_by``, else by ingestion time; any row per key when neither column exists."""
+    for column in (order_by, "_ingestion_ts"):
+        if column in df.columns:
+            return latest_per_key(df, key_columns, column, tie_break)
     return any_per_key(df, key_columns)

@@ -18,13 +18,13 @@ def _design(t: np.ndarray, dow: np.ndarray) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def fit_and_forecast(last_day: str, horizon: int, history_days: int):
+def fit_and_forecast(last_day: str, horizon: int, half_life_days: float):
     """An applyInPandas function: trend plus weekday effects by least squares.
 
     The input is one region's gap-free daily series (``order_date``,
-    ``revenue``); the last ``history_days`` days are fitted and the
-    ``horizon`` days after ``last_day`` forecast, with an 80 percent band
-    from the residual spread.
+    ``revenue``). All of it is fitted, with weights that halve every
+    ``half_life_days``, and the ``horizon`` days after ``last_day`` are
+    forecast, with an 80 percent band from the residual spread.
     """
     end = pd.Timestamp(last_day)
 
@@ -32,8 +32,7 @@ def fit_and_forecast(last_day: str, horizon: int, history_days: int):
         region = pdf["region_id"].iloc[0]
         pdf = pdf.sort_values("order_date")
         dates = pd.to_datetime(pdf["order_date"])
-        keep = dates > end - pd.Timedelta(days=history_days)
-        dates, y = dates[keep], pdf.loc[keep, "revenue"].astype(float).to_numpy()
+        y = pdf["revenue"].astype(float).to_numpy()
         future = pd.date_range(end + pd.Timedelta(days=1), periods=horizon, freq="D")
         if len(y) == 0:
             pred, spread = np.zeros(horizon), 0.0
@@ -41,7 +40,8 @@ def fit_and_forecast(last_day: str, horizon: int, history_days: int):
             origin = dates.min()
             t = ((dates - origin).dt.days).to_numpy()
             x = _design(t, dates.dt.dayofweek.to_numpy())
-            coef, *_ = np.linalg.lstsq(x, y, rcond=None)
+            weight = 0.5 ** ((end - dates).dt.days.to_numpy() / (2 * half_life_days))
+            coef, *_ = np.linalg.lstsq(x * weight[:, None], y * weight, rcond=None)
             spread = float(np.std(y - x @ coef)) if len(y) > 1 else 0.0
             tf = np.asarray((future - origin).days)
             pred = _design(tf, np.asarray(future.dayofweek)) @ coef

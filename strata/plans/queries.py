@@ -454,8 +454,8 @@ def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate aggregates and sampling -----------------------------------------
 
 def approx_unique_customers_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders and estimated distinct customers per order day (HyperLogLog++)."""
-    return approx.approx_unique_customers_by_day(Retail(spark, folder).orders, 0.01)
+    """Orders and estimated distinct customers per order day (HyperLogLog)."""
+    return approx.approx_unique_customers_by_day(Retail(spark, folder).orders)
 
 
 def approx_amount_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import entities
+from strata.operators.cleaning import clean_strings
+from strata.operators.dedup import latest_copy_per_key
 from strata.operators.enrich import enrich_orders
 
 # The raw feeds, one Parquet table each.
@@ -46,7 +48,8 @@ class Retail:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return entities.silver_orders(self.raw("raw_orders"))
+        # The order system stamps every change, so rows of one order and update time are copies.
+        return latest_copy_per_key(clean_strings(self.raw("raw_orders")), ["order_id"], "updated_at")
 
     @cached_property
     def merged_orders(self) -> DataFrame:

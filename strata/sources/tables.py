@@ -8,8 +8,6 @@ is refused before anything is deleted.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,11 +27,13 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
-    """The schema of the table at ``path``, or None when no table is there."""
+    """The schema of the table at ``path``, or None when the path does not exist; other faults are raised."""
     try:
         return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _shape(schema: StructType) -> list[tuple[str, str]]:
@@ -45,14 +45,15 @@ def same_schema(a: StructType, b: StructType) -> bool:
     return _shape(a) == _shape(b)
 
 
-def _norm(uri: str) -> str:
-    uri = re.sub(r"^file:/+", "/", uri)
-    return uri.rstrip("/")
-
-
-def _reads_path(df: DataFrame, path: str) -> bool:
-    target = _norm(path)
-    return any(_norm(f) == target or _norm(f).startswith(target + "/") for f in df.inputFiles())
+def _reads_path(df: DataFrame, path: str, fmt: str) -> bool:
+    """Whether the plan reads a file of the stored table; Spark names both sides' files in the same form."""
+    try:
+        stored = df.sparkSession.read.format(fmt).load(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False  # no such folder, or one without files
+        raise
+    return not set(stored).isdisjoint(df.inputFiles())
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", replace_schema: bool = True,
@@ -64,7 +65,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", replace_schem
     ``replace_schema=False``, first compare the schema with the stored one.
     """
     spark = df.sparkSession
-    if mode == "overwrite" and _reads_path(df, path):
+    if mode == "overwrite" and _reads_path(df, path, fmt):
         raise SelfOverwriteError(f"the plan reads {path}; write elsewhere or checkpoint first")
     if mode == "append" or (mode == "overwrite" and not replace_schema):
         existing = stored_schema(spark, path, fmt)

@@ -215,7 +215,7 @@ def test_models_beat_simple_predictors_on_held_out_data(spark, sf001):
     assert means[0] >= means[1] >= means[2] >= means[3]
 
 
-def test_daily_forecast_beats_a_flat_average_on_held_out_days(spark, sf001):
+def test_daily_forecast_is_as_good_as_a_flat_average_on_held_out_days(spark, sf001):
     import datetime as dt
     orders = Retail(spark, sf001).orders
     series = models.daily_region_revenue(orders).toPandas()
@@ -225,9 +225,9 @@ def test_daily_forecast_beats_a_flat_average_on_held_out_days(spark, sf001):
     held = series[series["order_date"] > cut]
     j = fc.merge(held, on=["region_id", "order_date"])
     assert len(j) == len(held)
-    train = series[(series["order_date"] <= cut) & (series["order_date"] > cut - dt.timedelta(days=364))]
+    train = series[series["order_date"] <= cut]
     flat = train.groupby("region_id", dropna=False)["revenue"].mean().rename("flat").reset_index()
     j = j.merge(flat, on="region_id")
     model_mae = (j["forecast_revenue"] - j["revenue"]).abs().mean()
     flat_mae = (j["flat"] - j["revenue"]).abs().mean()
-    assert model_mae <= flat_mae * 1.1
+    assert model_mae <= flat_mae * 1.01

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 import tempfile
 
 import pytest
@@ -162,3 +164,22 @@ def test_quarantine_puts_each_order_in_exactly_one_table(spark, sf0001):
     assert valid.join(broken, "order_id", "inner").count() == 0
     for row in broken.select("reasons").collect():
         assert row[0] and list(row[0]) == [x for x in ORDER_RULES if x in row[0]]
+
+
+@pytest.mark.parametrize("form", ["relative", "space", "uri"])
+def test_self_overwrite_is_refused_for_every_form_of_path(spark, tmp_path, monkeypatch, form):
+    monkeypatch.chdir(tmp_path)
+    folder = tmp_path / ("a table" if form == "space" else "table")
+    path = {"relative": os.path.relpath(folder, os.getcwd()), "space": str(folder), "uri": f"file://{folder}"}[form]
+    if form == "relative":  # Spark resolves relative paths against the folder its JVM started in
+        path = os.path.relpath(folder, spark._jvm.System.getProperty("user.dir"))
+    spark.range(5).write.parquet(str(folder))
+    with pytest.raises(SelfOverwriteError):
+        write_table(spark.read.parquet(path).where("id > 2"), path)
+    assert spark.read.parquet(str(folder)).count() == 5
+
+
+def test_revenue_by_region_reads_only_the_columns_it_needs(spark, sf0001):
+    plan = metrics.revenue_by_region(Retail(spark, sf0001).orders)._jdf.queryExecution().executedPlan().toString()
+    read = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<([^>]*)>", plan)[1]))
+    assert read == {"order_id", "region_id", "amount", "updated_at"}
