@@ -209,13 +209,29 @@ def _compare_with_centre(percent: int):
     return compare
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_tokens(docs: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``members`` (key, doc_id) with each document's token set, computed where the documents are read."""
+
+    def tokens(batches):
+        for batch in batches:
+            sets = [shingle_set(row, words).tobytes() for block in hashed_words(batch.column(2)) for _, row in block.rows()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sets, pa.binary())],
+                                             ["key", "doc_id", "tokens"])
+
+    if members.count() <= MAX_BROADCAST:
+        members = F.broadcast(members)  # 16 bytes each; more of them are joined by a shuffle
+    return docs.join(members, "doc_id").select("key", "doc_id", "text").mapInArrow(
+        tokens, "key long, doc_id long, tokens binary")
+
+
+def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Enough links (a, b) within the groups ``members`` to connect all documents that belong together."""
     small = members.where(F.col("size") <= BLOCK).select("key", "doc_id")
-    found = [small.join(sets, "doc_id").groupBy("key").applyInArrow(_compare_block(percent), "a long, b long")]
+    found = [_with_tokens(docs, small, words).groupBy("key").applyInArrow(_compare_block(percent), "a long, b long")]
     large = members.where(F.col("size") > BLOCK)
     if not large.isEmpty():
-        found += _links_of_large_groups(large, sets, percent)
+        wanted = large.select(F.lit(0).cast("long").alias("key"), "doc_id").distinct()
+        found += _links_of_large_groups(large, _with_tokens(docs, wanted, words).drop("key").checkpoint(), percent)
     return reduce(DataFrame.unionByName, found).where("a != b").checkpoint()
 
 
@@ -261,18 +277,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = members.groupBy("key").agg(F.count("*").alias("size"), F.max_by(
         "doc_id", F.struct("common", "doc_id")).alias("centre")).where("size > 1")
     members = members.select("key", "doc_id").join(groups, "key").checkpoint()
-    wanted = members.select("doc_id").distinct().checkpoint()
-    if wanted.count() <= MAX_BROADCAST:
-        wanted = F.broadcast(wanted)  # 8 bytes each; more of them are joined by a shuffle
-
-    def tokens(batches):
-        for batch in batches:
-            sets = [shingle_set(row, words).tobytes() for block in hashed_words(batch.column(1)) for _, row in block.rows()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "tokens"])
-
-    sets = docs.join(wanted, "doc_id").mapInArrow(
-        tokens, "doc_id long, tokens binary").checkpoint()
-    roots = connected_components(_links(members, sets, percent))
+    roots = connected_components(_links(members, docs, words, percent))
     named = classes.select("set_id", "n_shingles", "doc_id").join(
         roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "set_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
