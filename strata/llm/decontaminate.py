@@ -1,10 +1,11 @@
-"""Benchmark passages in training documents: rare n-gram seeds and local alignment.
-
-Every test item gives seeds: its n-grams of words, without those that the
-corpus uses much more often than the item's others, which are stock phrases.
-Documents that hold a seed are aligned with the item around it (Smith and
-Waterman, 1981). The score is the best local alignment's, as a share of the
-item's length, so copies with changed, added or missing words are found too.
+"""Benchmark passages in training documents: n-gram seeds and local alignment.
+
+Every n-gram of a test item's words is a seed. Documents that hold a seed are
+aligned with the item around it (Smith and Waterman, 1981). The score is the
+best local alignment's, as a share of the item's length, so copies with
+changed, added or missing words are found too. Stock phrases are seeds like
+any other, since an edited copy may have kept nothing else; where the words
+around one cannot reach the score asked for, the alignment is left out.
 """
 
 from __future__ import annotations
@@ -26,18 +27,24 @@ MATCHES = "doc_id long, item_id long, score double, start long, length long"
 class SeedIndex:
     """Seeds of some benchmark items, found by hash."""
 
-    def __init__(self, item_ids: list[int], words: list[np.ndarray], stock: set[int] = frozenset()):
+    def __init__(self, item_ids: list[int], words: list[np.ndarray]):
         self.ids, self.words = item_ids, words
+        self.bags = [np.unique(w, return_counts=True) for w in words]
         grams = [ngrams(w, SEED_WORDS) for w in words]
         item = np.repeat(np.arange(len(words)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams] + [np.zeros(0, np.int64)])
         gram = np.concatenate([*grams, np.zeros(0, np.uint64)]).astype(np.uint64)
-        keep = np.array([(int(i), int(g)) not in stock for i, g in zip(item, gram)], bool)
-        order = np.argsort(gram[keep], kind="stable")
-        self.gram, self.item, self.place = gram[keep][order], item[keep][order], place[keep][order]
+        order = np.argsort(gram, kind="stable")
+        self.gram, self.item, self.place = gram[order], item[order], place[order]
         self.seen = np.zeros(1 << int(_BITS), bool)
         self.seen[self.gram >> (np.uint64(64) - _BITS)] = True
 
+    def common_words(self, number: int, text: np.ndarray) -> int:
+        """How many words an item and a text share, repeats included: no alignment of the two scores higher."""
+        words, counts = self.bags[number]
+        at = np.minimum(np.searchsorted(words, text), len(words) - 1)
+        return int(np.minimum(np.bincount(at[words[at] == text], minlength=len(words)), counts).sum())
+
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Positions in ``grams`` that are seeds."""
         if not len(self.gram):
@@ -64,8 +71,12 @@ def align(item: np.ndarray, text: np.ndarray, gap: float = 1.0) -> tuple[float,
     return best, end
 
 
-def matches_in(words: np.ndarray, hits: np.ndarray, grams: np.ndarray, index: SeedIndex) -> dict[int, tuple]:
-    """For each item number that a document's seed hits name: (score, start, length) of its best alignment."""
+def matches_in(words: np.ndarray, hits: np.ndarray, grams: np.ndarray, index: SeedIndex,
+               min_score: float) -> dict[int, tuple]:
+    """(score, start, length) of the best alignment of each item number that a document's seed hits name.
+
+    Items that score under ``min_score`` may be missing.
+    """
     diagonals: dict[int, set[int]] = {}
     for at in hits.tolist():
         low, high = np.searchsorted(index.gram, grams[at], "left"), np.searchsorted(index.gram, grams[at], "right")
@@ -81,6 +92,8 @@ def matches_in(words: np.ndarray, hits: np.ndarray, grams: np.ndarray, index: Se
             done = shift + slack
             low = max(0, shift - slack)
             window = words[low:done + len(item) + slack]
+            if index.common_words(number, window) / len(item) < min_score:
+                continue
             score, end = align(item, window)
             if score / len(item) > out.get(number, (0.0,))[0]:
                 _, back = align(item[::-1], window[:end][::-1])
@@ -88,35 +101,6 @@ def matches_in(words: np.ndarray, hits: np.ndarray, grams: np.ndarray, index: Se
     return out
 
 
-def _seed_counts(docs: DataFrame, index) -> dict[int, int]:
-    """How often the corpus holds each seed; at most one row per seed and task."""
-
-    def count(batches):
-        seeds = index.value
-        total = np.zeros(len(seeds.gram), np.int64)
-        for batch in batches:
-            for block in hashed_words(batch.column(0), NOT_WORD):
-                grams = ngrams(block.hashes, SEED_WORDS)
-                np.add.at(total, np.searchsorted(seeds.gram, grams[seeds.hits(grams)]), 1)
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seeds.gram[found].view(np.int64)), pa.array(total[found])],
-                                         ["gram", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-    return {r["gram"] % (1 << 64): r["n"] for r in rows}
-
-
-def _stock_phrases(index: SeedIndex, counts: dict[int, int], excess: float = 8.0) -> set[tuple[int, int]]:
-    """(item number, seed) of the seeds far more frequent than the item's median seed, which a leak raises as well."""
-    seen = np.array([counts.get(int(g), 0) for g in index.gram], float)
-    stock = set()
-    for item in np.unique(index.item).tolist():
-        mine = np.flatnonzero(index.item == item)
-        often = seen[mine] > excess * (np.median(seen[mine]) + 1)
-        stock.update((item, int(g)) for g in index.gram[mine[often]])
-    return stock
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5,
                       block_words: int = BLOCK_WORDS) -> DataFrame:
     """Documents (doc_id, text) that hold test items (item_id, text), one row for each pair.
@@ -141,9 +125,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_score: float =
         if not kept:
             continue
         ids, words = [i for i, _ in kept], [w for _, w in kept]
-        index = SeedIndex(ids, words)
-        index = SeedIndex(ids, words, _stock_phrases(index, _seed_counts(docs, spark.sparkContext.broadcast(index))))
-        out = out.unionByName(docs.mapInArrow(_matcher(spark.sparkContext.broadcast(index), min_score), MATCHES))
+        index = spark.sparkContext.broadcast(SeedIndex(ids, words))
+        out = out.unionByName(docs.mapInArrow(_matcher(index, min_score), MATCHES))
     return out
 
 
@@ -159,7 +142,7 @@ def _matcher(shared, min_score: float):
                 hits, owner = (x[hits + SEED_WORDS <= block.bounds[owner + 1]] for x in (hits, owner))
                 for row in np.unique(owner).tolist():
                     low, high = block.bounds[row], block.bounds[row + 1]
-                    found = matches_in(block.hashes[low:high], hits[owner == row] - low, grams[low:high], index)
+                    found = matches_in(block.hashes[low:high], hits[owner == row] - low, grams[low:high], index, min_score)
                     doc_id = batch.column(0)[block.first_row + row].as_py()
                     rows += [(doc_id, index.ids[i], *x) for i, x in found.items() if x[0] >= min_score]
             types = pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()

@@ -149,6 +149,17 @@ def test_benchmark_copies_are_found_and_other_texts_left_alone(spark):
     assert set(found) == {len(ODD), len(ODD) + 1} and found[len(ODD) + 1][3] > 0.7
 
 
+@pytest.mark.parametrize("copies", [1, 9, 60])
+def test_edited_benchmark_copies_are_found_however_often_they_repeat(spark, copies):
+    item = [f"item{i}" for i in range(40)]
+    edited = [f"new{i}" if i % 5 == 4 else word for i, word in enumerate(item)]
+    texts = [" ".join(prose(20) + edited + prose(20)) for _ in range(copies)]
+    texts += [" ".join(prose(20) + item[:4] + prose(20)) for _ in range(30)]  # a stock phrase alone is no copy
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = decontaminate.benchmark_matches(table(spark, texts), tests).collect()
+    assert sorted((r["doc_id"], r["score"], r["start"]) for r in rows) == [(i, 0.625, 20) for i in range(copies)]
+
+
 def test_toxic_words_and_languages_are_learned(spark):
     """Made-up languages and a made-up insult, so that the right answers are known."""
     letters = {"aa": "abcde", "bb": "fghij"}
