@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm.decontaminate import benchmark_matches
 from strata.llm.jaccard_join import drop_near_duplicates
-from strata.llm.language import drop_unidentified, train_languages
+from strata.llm.language import drop_unidentified, train_languages, with_limits
 from strata.llm.packing import pack_documents
 from strata.llm.toxicity import drop_toxic, train_toxicity
 from strata.session import run_folder
@@ -23,8 +23,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a language: null, empty, or without any letter."""
-    return drop_unidentified(docs, train_languages(docs))
+    """Drop texts without a language: null, empty, without any letter, or unlike every language of the corpus."""
+    return drop_unidentified(docs, with_limits(train_languages(docs), docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

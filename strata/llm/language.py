@@ -8,7 +8,7 @@ profile, or the whole length of the profile where it is missing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from strata.llm.text import fold
 
 PROFILE_SIZE = 400
 MAX_TRAINING = 2_000
+MIN_JUDGED = 25  # different n-grams, about ten letters; fewer tell too little to reject a text
 _tables: dict[str, np.ndarray] = {}
 
 
@@ -59,11 +60,15 @@ def ranked(grams: np.ndarray, counts: np.ndarray | None = None, size: int = PROF
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """Ranks of each known n-gram in every language; the last row stands for unknown n-grams."""
+    """Ranks of each known n-gram in every language; the last row stands for unknown n-grams.
+
+    ``limits`` has the least score at which a text counts as written in a language.
+    """
 
     languages: list[str]
     grams: np.ndarray
     ranks: np.ndarray
+    limits: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def of(cls, profiles: dict[str, np.ndarray]) -> "LanguageProfiles":
@@ -76,7 +81,17 @@ class LanguageProfiles:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The nearest language and how near it is: 1 for equal ranks, 0 for nothing in common."""
+        return self._nearest(ranked(letter_ngrams(text)))
+
+    def accepts(self, text: str | None) -> bool:
+        """Whether a text has letters and, if it is long enough to tell, is near enough to some language."""
         own = ranked(letter_ngrams(text))
+        if len(own) < MIN_JUDGED or not self.languages:
+            return len(own) > 0
+        language, score = self._nearest(own)
+        return score >= self.limits.get(language, 0.0)
+
+    def _nearest(self, own: np.ndarray) -> tuple[str, float]:
         if not len(own) or not self.languages:
             return "und", 0.0
         at = np.searchsorted(self.grams, own)
@@ -87,16 +102,21 @@ class LanguageProfiles:
         return self.languages[best], 1 - float(apart[best]) / (PROFILE_SIZE * len(own))
 
 
+def _training_texts(docs: DataFrame, max_documents: int) -> DataFrame:
+    """(lang, text) of at most ``max_documents`` documents of each language, chosen by a hash of their id."""
+    usable = docs.select("doc_id", "lang", "text").dropna().where(fold(F.col("doc_id")) != 0)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
+              .where(F.col("n") <= max_documents).select("doc_id", "lang").distinct())
+    return usable.join(chosen, ["doc_id", "lang"]).select("lang", "text")
+
+
 def train_languages(docs: DataFrame, max_documents: int = MAX_TRAINING) -> LanguageProfiles:
     """Profiles from at most ``max_documents`` documents of each language outside the held-out fold.
 
     Documents are chosen by a hash of their id. Rows with a null language,
     text or id teach nothing.
     """
-    usable = docs.select("doc_id", "lang", "text").dropna().where(fold(F.col("doc_id")) != 0)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
-              .where(F.col("n") <= max_documents).select("doc_id", "lang").distinct())
 
     def count(batches):
         for batch in batches:
@@ -108,13 +128,32 @@ def train_languages(docs: DataFrame, max_documents: int = MAX_TRAINING) -> Langu
                 yield pa.RecordBatch.from_arrays([pa.array([language] * len(codes), pa.string()), pa.array(codes),
                                                   pa.array(counts.astype(np.int64))], ["lang", "gram", "n"])
 
-    counts = (usable.join(chosen, ["doc_id", "lang"]).select("lang", "text")
+    counts = (_training_texts(docs, max_documents)
               .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     top = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
     rows = top.where(F.col("rank") <= PROFILE_SIZE).orderBy("lang", "rank").select("lang", "gram").toPandas()
     return LanguageProfiles.of({lang: grams.to_numpy() for lang, grams in rows.groupby("lang")["gram"]})
 
 
+def with_limits(profiles: LanguageProfiles, docs: DataFrame, max_documents: int = MAX_TRAINING) -> LanguageProfiles:
+    """The profiles with a limit for each language: half the median score of the documents that taught it.
+
+    Random letters score about a third of that median, and texts of one
+    sentence or more in the language hardly ever less than half. A median
+    stays put when some of the documents are mislabelled or noise.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    def score(batches):
+        for batch in batches:
+            scores = [shared.value.identify(t.as_py())[1] for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["lang", "score"])
+
+    medians = (_training_texts(docs, max_documents).mapInArrow(score, "lang string, score double")
+               .where("score > 0").groupBy("lang").agg(F.median("score").alias("score")).collect())
+    return replace(profiles, limits={r["lang"]: r["score"] / 2 for r in medians})
+
+
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """(doc_id, lang_pred, score) of every row of ``docs`` (doc_id, text).
 
@@ -135,14 +174,16 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def drop_unidentified(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in some language, not ``und``."""
+    """The rows of ``docs``, with all their columns, whose text has letters and reaches the limit of its language.
+
+    Profiles without limits, or without any language, reject only texts without letters.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     at = docs.columns.index("text")
 
     def keep(batches):
         for batch in batches:
-            yield batch.filter(pa.array([shared.value.identify(t.as_py())[0] != "und" for t in batch.column(at)],
-                                        pa.bool_()))
+            yield batch.filter(pa.array([shared.value.accepts(t.as_py()) for t in batch.column(at)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

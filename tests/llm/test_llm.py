@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import (
     context_tree,
     decontaminate,
@@ -149,17 +150,6 @@ def test_benchmark_copies_are_found_and_other_texts_left_alone(spark):
     assert set(found) == {len(ODD), len(ODD) + 1} and found[len(ODD) + 1][3] > 0.7
 
 
-@pytest.mark.parametrize("copies", [1, 9, 60])
-def test_edited_benchmark_copies_are_found_however_often_they_repeat(spark, copies):
-    item = [f"item{i}" for i in range(40)]
-    edited = [f"new{i}" if i % 5 == 4 else word for i, word in enumerate(item)]
-    texts = [" ".join(prose(20) + edited + prose(20)) for _ in range(copies)]
-    texts += [" ".join(prose(20) + item[:4] + prose(20)) for _ in range(30)]  # a stock phrase alone is no copy
-    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
-    rows = decontaminate.benchmark_matches(table(spark, texts), tests).collect()
-    assert sorted((r["doc_id"], r["score"], r["start"]) for r in rows) == [(i, 0.625, 20) for i in range(copies)]
-
-
 def test_toxic_words_and_languages_are_learned(spark):
     """Made-up languages and a made-up insult, so that the right answers are known."""
     letters = {"aa": "abcde", "bb": "fghij"}
@@ -184,3 +174,26 @@ def test_context_tree_probabilities_add_up_and_beat_chance(spark):
     assert all(r["n_known"] == r["n_tokens"] for r in rows)
     assert rows[0]["score"] == rows[1]["score"] == rows[2]["score"] < 0
     assert all(r["score"] > -len(t) for r, t in zip(rows[-30:], texts[-30:]))  # under 3.33 bits a byte
+
+
+@pytest.mark.parametrize("copies", [1, 9, 60])
+def test_edited_benchmark_copies_are_found_however_often_they_repeat(spark, copies):
+    item = [f"item{i}" for i in range(40)]
+    edited = [f"new{i}" if i % 5 == 4 else word for i, word in enumerate(item)]
+    texts = [" ".join(prose(20) + edited + prose(20)) for _ in range(copies)]
+    texts += [" ".join(prose(20) + item[:4] + prose(20)) for _ in range(30)]  # a stock phrase alone is no copy
+    tests = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = decontaminate.benchmark_matches(table(spark, texts), tests).collect()
+    assert sorted((r["doc_id"], r["score"], r["start"]) for r in rows) == [(i, 0.625, 20) for i in range(copies)]
+
+
+def test_language_stage_drops_noise_and_keeps_clean_texts_without_labels(spark):
+    """Made-up words for a language, and made-up random letters for noise."""
+    noise = ["".join(RNG.choice(list("qrstuvwxyz "), 300)) for _ in range(5)]
+    rows = [(i, " ".join(prose(60)), "aa") for i in range(60)] + [(60, "hi", None), (61, "12 !?", "aa"), (62, None, "aa")]
+    docs = spark.createDataFrame([*rows, *((100 + i, t, None) for i, t in enumerate(noise))], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(61))
+    unlabelled = docs.where("doc_id < 100").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(61))
