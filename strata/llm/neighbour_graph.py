@@ -3,8 +3,9 @@
 Vectors are dealt into shards of bounded size, and each shard gets a directed
 graph. A vector's candidates are what a greedy search for it meets; pruning
 keeps a candidate unless a nearer kept one lies closer to it by a factor, so
-edges lead in diverse directions. Every query searches every shard, and the
-best results are merged. Equal vectors are one node, which stands for all
+edges lead in diverse directions. Graphs are built once and stored; every
+query then searches every shard, in blocks of bounded size, and the best
+results are merged. Equal vectors are one node, which stands for all
 their ids.
 """
 
@@ -14,10 +15,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHARD_VECTORS = 8_000
+BLOCK_QUERIES = 8_000
 DEGREE = 32
 BEAM = 64
 RELAX = 1.2
@@ -106,41 +108,28 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
 
 
-def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5, shard_vectors: int = SHARD_VECTORS,
-                    beam: int = BEAM) -> DataFrame:
-    """(query_id, rank, vec_id, score): each query's ``k`` nearest found among the other ids of ``embeddings``.
+def _store_graph(table: pa.Table) -> pa.Table:
+    """The graph of one shard (shard, ids, embedding) as one row."""
+    vectors = np.array(table["embedding"].combine_chunks().flatten()).reshape(len(table), -1)
+    edges, start = build_graph((vectors / np.sqrt((vectors ** 2).sum(1))[:, None]).astype(np.float32))
+    return pa.table({"shard": table["shard"][:1], "ids": pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
+                     "vectors": pa.array([vectors.tobytes()]), "edges": pa.array([edges.astype(np.int32).tobytes()]),
+                     "start": pa.array([start], pa.int32())})
 
-    Both tables have vec_id and embedding, of equal lengths. The score is the
-    cosine of the vectors as stored, in double precision; ties go to the
-    smaller id. Unusable vectors take no part. A repeated id counts once for
-    each different vector. Other columns are ignored.
-    """
-    rows = usable_vectors(embeddings)
-    order = Window.partitionBy("embedding").orderBy("vec_id")
-    # A query needs no more than k + 1 of the ids of one vector, the smallest: itself and k others.
-    members = (rows.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
-               .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).checkpoint())
-    shards = max(1, math.ceil(members.count() / shard_vectors))
-    asked = usable_vectors(queries).distinct()
-    kind = "shard int, query_id long, ids array<long>, embedding array<double>"
-    candidates = members.select(F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int").alias("shard"),
-                                F.lit(None).cast("long").alias("query_id"), "ids", "embedding")
-    questions = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-                             F.col("vec_id").alias("query_id"), F.lit(None).cast("array<long>").alias("ids"), "embedding")
-
-    def search(table: pa.Table) -> pa.Table:
-        query_ids = table["query_id"].to_pylist()
-        vectors = np.array(table["embedding"].combine_chunks().flatten()).reshape(len(query_ids), -1)
-        is_query = np.array([q is not None for q in query_ids])
+
+def _search_graph(k: int, beam: int):
+    """The ``k`` best ids of one stored graph for each query of a block."""
+
+    def search(graph: pa.Table, questions: pa.Table) -> pa.Table:
         found: list[tuple] = []
-        if is_query.any() and not is_query.all():
-            ids = [i for i, q in zip(table["ids"].to_pylist(), is_query) if not q]
-            stored, asked = vectors[~is_query], vectors[is_query]
+        if len(graph) and len(questions):
+            ids, start = graph["ids"][0].as_py(), graph["start"][0].as_py()
+            stored = np.frombuffer(graph["vectors"][0].as_py()).reshape(len(ids), -1)
+            edges = np.frombuffer(graph["edges"][0].as_py(), np.int32).reshape(len(ids) + 1, -1)
+            names = questions["query_id"].to_pylist()
+            asked = np.array(questions["embedding"].combine_chunks().flatten()).reshape(len(names), -1)
             norms, lengths = np.sqrt((stored ** 2).sum(1)), np.sqrt((asked ** 2).sum(1))
-            unit = (stored / norms[:, None]).astype(np.float32)
-            edges, start = build_graph(unit)
-            padded = np.concatenate([unit, np.zeros((1, unit.shape[1]), np.float32)])
-            names = [q for q in query_ids if q is not None]
+            padded = np.concatenate([stored / norms[:, None], np.zeros((1, stored.shape[1]))]).astype(np.float32)
             for low in range(0, len(asked), 512):
                 part = slice(low, low + 512)
                 near = beam_search(padded, edges, start, (asked[part] / lengths[part, None]).astype(np.float32), beam)
@@ -152,9 +141,43 @@ def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5, shard
         columns = zip(*found) if found else [[]] * 3
         return pa.table({n: pa.array(c, t) for n, c, t in zip(("query_id", "vec_id", "score"), columns,
                                                               (pa.int64(), pa.int64(), pa.float64()))})
+    return search
+
+
+def numbers(n: int) -> Column:
+    """One row for each number from 0 to n - 1."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    found = (candidates.unionByName(questions).select(*[c.split()[0] for c in kind.split(", ")]).groupBy("shard")
-             .applyInArrow(search, "query_id long, vec_id long, score double"))
+
+def query_blocks(asked: DataFrame, shards: int, blocks: int) -> DataFrame:
+    """(shard, block, query_id, embedding): every query once for each shard, dealt into blocks by hash."""
+    return asked.select(F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)).cast("int").alias("block"),
+                        F.col("vec_id").alias("query_id"), "embedding", numbers(shards).alias("shard"))
+
+
+def nearest_vectors(embeddings: DataFrame, queries: DataFrame, k: int = 5, shard_vectors: int = SHARD_VECTORS,
+                    beam: int = BEAM, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+    """(query_id, rank, vec_id, score): each query's ``k`` nearest found among the other ids of ``embeddings``.
+
+    Both tables have vec_id and embedding, of equal lengths. The score is the
+    cosine of the vectors as stored, in double precision; ties go to the
+    smaller id. Unusable vectors take no part. A repeated id counts once for
+    each different vector. Other columns are ignored.
+    """
+    rows = usable_vectors(embeddings)
+    order = Window.partitionBy("embedding").orderBy("vec_id")
+    # A query needs no more than k + 1 of the ids of one vector, the smallest: itself and k others.
+    members = (rows.distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
+               .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).checkpoint())
+    shards = max(1, math.ceil(members.count() / shard_vectors))
+    asked = usable_vectors(queries).distinct()
+    blocks = max(1, math.ceil(asked.count() / block_queries))
+    graphs = (members.select(F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int").alias("shard"), "ids", "embedding")
+              .groupBy("shard").applyInArrow(
+                  _store_graph, "shard int, ids array<array<long>>, vectors binary, edges binary, start int").checkpoint())
+    found = (graphs.withColumn("block", numbers(blocks)).groupBy("shard", "block")
+             .cogroup(query_blocks(asked, shards, blocks).groupBy("shard", "block"))
+             .applyInArrow(_search_graph(k, beam), "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

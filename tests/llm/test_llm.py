@@ -197,3 +197,12 @@ def test_language_stage_drops_noise_and_keeps_clean_texts_without_labels(spark):
     unlabelled = docs.where("doc_id < 100").withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(61))
+
+
+def test_graph_search_takes_queries_in_bounded_blocks(spark):
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(RNG.normal(size=(400, 8)))],
+                                 "vec_id long, embedding array<double>")
+    sizes = neighbour_graph.query_blocks(data, 3, 10).groupBy("shard", "block").count().collect()
+    assert len(sizes) == 30 and sum(r["count"] for r in sizes) == 1200 and max(r["count"] for r in sizes) < 80
+    whole, blocks = (neighbour_graph.nearest_vectors(data, data, shard_vectors=150, block_queries=n).collect() for n in (400, 40))
+    assert len(whole) == 2000 and sorted(whole) == sorted(blocks)
