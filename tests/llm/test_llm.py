@@ -206,3 +206,22 @@ def test_graph_search_takes_queries_in_bounded_blocks(spark):
     assert len(sizes) == 30 and sum(r["count"] for r in sizes) == 1200 and max(r["count"] for r in sizes) < 80
     whole, blocks = (neighbour_graph.nearest_vectors(data, data, shard_vectors=150, block_queries=n).collect() for n in (400, 40))
     assert len(whole) == 2000 and sorted(whole) == sorted(blocks)
+
+
+def test_packing_brings_related_documents_together_from_all_over_the_table(spark):
+    """Made-up topics with ten words of their own; documents of one topic lie 40 rows apart."""
+    texts = [" ".join([*prose(20), *(f"{WORDS[i % 40]}{j}" for j in RNG.integers(0, 10, 40))]) for i in range(1200)]
+    rows = packing.pack_documents(table(spark, texts), shard_tokens=6000, window=1024).collect()
+    sequences = {}
+    for r in rows:
+        sequences.setdefault(r["sequence_id"], []).append(r["doc_id"] % 40)
+    ids = list(encode_column(pa.array(texts), default_tokenizer(), 1))
+    mixed = np.array_split(RNG.permutation(1200), sum(map(len, ids)) // 6000)  # shards as large, dealt by chance
+    by_chance = [[shard[doc] % 40 for doc, _, _ in pieces] for shard in mixed
+                 for pieces in packing.pack_shard([ids[i] for i in shard], 1024)]
+
+    def related(topics):
+        return np.mean([a == b for row in topics for a, b in zip(row, row[1:])])
+
+    assert {r["doc_id"] for r in rows} == set(range(1200))
+    assert related(sequences.values()) > related(by_chance)
