@@ -246,10 +246,12 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     base = F.filter("found", lambda x: ~x["disguised"])
 
+    def count(kind):
+        return F.size(F.filter(base, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
     return found.select(
-        "doc_id", *[F.size(F.filter(base, lambda x, k=kind: x["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS],
-        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+        "doc_id", *map(count, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
         F.size(F.filter("found", lambda x: x["disguised"])).cast("long").alias("n_disguised"))
