@@ -42,7 +42,8 @@ LOOKALIKES = dict(zip("авсԁеһіјкӏмпорԛѕтхуАВСЕНІЈКМ
                       "abcdehijklmnopqstxyABCEHIJKMOPSTXYabeiknoptuxABEZHIKMNOPTYX"))
 
 # Top-level domains that make "name at place dot com" an address although nothing but plain words says so.
-PLAIN_DOMAINS = frozenset("com org net edu gov info biz io me eu de at ch fr be es uk us ca mx ar".split())
+PLAIN_DOMAINS = frozenset("com org net edu gov info biz io me co app dev ai eu de at ch fr be es uk us ca mx ar cl pe au nz nl se pl "
+                          "pt br ru jp cn kr example test invalid local".split())
 
 ADDRESS_RUN = re.compile(r"[A-Za-z0-9._%+-]++@?")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -53,15 +54,20 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT_OF = {word: str(digit) for digit, words in enumerate(DIGIT_WORDS) for word in words}
 _WORD = "|".join(sorted(DIGIT_OF, key=len, reverse=True))
 _OPEN, _CLOSE = r"(?<!\s)\s*+[\[({<]\s*+", r"\s*+[\])}>]\s*+"
-_DOT_AHEAD = rf"(?:\s*+[\[({{<]\s*+(?:{DOT_WORDS}|\.)|\s++(?:{DOT_WORDS})\s)"
+_DOT_AHEAD = rf"(?:\s*+[\[({{<]\s*+(?:{DOT_WORDS}|\.)|[\s_-]++(?:{DOT_WORDS}|\.)[\s_-]|\.[a-z])"
 DISGUISE = re.compile(
     rf"(?P<at>{_OPEN}(?:{AT_WORDS}|@){_CLOSE})"
     rf"|(?P<dot>{_OPEN}(?:{DOT_WORDS}|\.){_CLOSE})"
-    rf"|(?P<plain_at>(?<!\s)\s++(?:{AT_WORDS})\s++(?=[a-z0-9-]++{_DOT_AHEAD}))"
-    rf"|(?P<plain_dot>(?<=[a-z0-9])\s++(?:{DOT_WORDS})\s++(?=[a-z0-9]))"
-    rf"|(?P<plus>\bplus\s++(?=[0-9]|(?:{_WORD})\b))"
+    rf"|(?P<plain_at>(?<!\s)(?:\s++(?:[_-]++(?:{AT_WORDS})[_-]++|{AT_WORDS}|@)\s++|[_-]++(?:{AT_WORDS})[_-]++)"
+    rf"(?=[a-z0-9-]{{1,63}}?{_DOT_AHEAD}))"
+    rf"|(?P<plain_dot>(?<=[a-z0-9])(?:\s++(?:[_-]++(?:{DOT_WORDS})[_-]++|{DOT_WORDS}|\.)\s++|[_-]++(?:{DOT_WORDS})[_-]++)"
+    rf"(?=[a-z0-9]))"
+    rf"|(?P<plus>\bplus\s++(?=[0-9]|(?:{_WORD})\b)|\+\s++(?=(?:{_WORD})\b))"
+    rf"|(?P<letters>(?<![a-z0-9])(?=[oil]*+[0-9])[0-9]*+[oil][0-9oil]*+(?![a-z0-9]))"
     rf"|(?P<digit>\b(?:{_WORD})\b)(?P<gap>[\s,-]++(?=(?:{_WORD})\b))?", re.IGNORECASE)
-BRACKETED = re.compile(rf"[\[({{<]\s*+(?:{AT_WORDS}|{DOT_WORDS}|[@.])", re.IGNORECASE)
+BRACKETED = re.compile(rf"[\[({{<]\s*+(?:{AT_WORDS}|{DOT_WORDS}|[@.])|\s@\s|\s(?:{AT_WORDS})\s++[a-z0-9-]++\.[a-z]"
+                       "|[0-9][oil]|[oil][0-9]", re.IGNORECASE)
+DIGIT_LETTERS = str.maketrans("OoIiLl", "001111")
 LETTERS = re.compile(r"[^\W\d_]+")
 SIGNS = {"at": "@", "dot": ".", "plain_at": "@", "plain_dot": ".", "plus": "+"}
 INVISIBLE = re.compile(r"[\u00ad\u180e\u200b-\u200f\u2060-\u2064\ufeff]+")
@@ -172,6 +178,8 @@ def undo_disguises(text: str) -> Rewritten:
             edits.append((*m.span("digit"), DIGIT_OF[m["digit"].lower()], "digit"))
             if m["gap"]:
                 edits.append((*m.span("gap"), "", ""))
+        elif m["letters"]:
+            edits.append((*m.span(), m[0].translate(DIGIT_LETTERS), "letters"))
         else:
             edits.append((*m.span(), SIGNS[m.lastgroup], m.lastgroup))
     for edit in sorted(hidden + edits):
@@ -180,11 +188,27 @@ def undo_disguises(text: str) -> Rewritten:
     return out
 
 
+def _hidden(text: str, same_length: str, at: int) -> bool:
+    """Whether the character there is invisible or imitates a letter or digit."""
+    return 0 <= at < len(text) and (INVISIBLE.match(text[at]) is not None
+                                    or text[at] != same_length[at] and same_length[at].isalnum())
+
+
+def _is_address(value: str, source: str, replaced: set[str]) -> bool:
+    """Whether "name at place dot com" is meant as an address, so that plain sentences are none."""
+    if "plain_at" not in replaced:
+        return True
+    name, domain = value.split("@")
+    if domain.rsplit(".", 1)[1].lower() not in PLAIN_DOMAINS:
+        return False
+    return not replaced.isdisjoint(("dot", "plain_dot")) or " @ " in source or re.search("[0-9._]", name) is not None
+
+
 def find_disguised(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, int, int, str]]:
     """(kind, start, end, plain value) of identifiers that only show once disguises are undone.
 
-    Spans that touch one of ``known`` are left out, as are addresses that
-    consist of plain words and end in no common domain.
+    A span that touches one of ``known`` counts only if that one ends at a
+    look-alike or invisible character, so that it is a part of the whole.
     """
     same_length = undo_lookalikes(text)
     rewritten = undo_disguises(same_length)
@@ -196,12 +220,12 @@ def find_disguised(text: str, known: list[tuple[str, int, int]]) -> list[tuple[s
     for kind, start, end in find_identifiers(plain):
         low, high, replaced = rewritten.origin(start, end)
         value = plain[start:end]
-        before = bisect_right(taken, (high - 1, len(text))) - 1
-        if any(taken[i][1] > low for i in range(max(before - 3, 0), before + 1)) or value == text[low:high]:
-            continue
-        if kind == "email" and "plain_at" in replaced and value.rsplit(".", 1)[1].lower() not in PLAIN_DOMAINS:
+        if value == text[low:high] or kind == "email" and not _is_address(value, same_length[low:high], replaced):
             continue
-        found.append((kind, low, high, value))
+        before = bisect_right(taken, (high - 1, len(text))) - 1
+        touched = [taken[i] for i in range(max(before - 3, 0), before + 1) if taken[i][1] > low]
+        if all(low <= s and e <= high and (_hidden(text, same_length, s - 1) or _hidden(text, same_length, e)) for s, e in touched):
+            found.append((kind, low, high, value))
     return found
 
 

@@ -37,6 +37,12 @@ def test_plain_identifiers_equal_the_patterns_on_random_texts():
     ("jane.doe(at)example.com", "email", "jane.doe@example.com"),
     ("jane at example dot com", "email", "jane@example.com"),
     ("j\u0430ne@ex\u0430mple.com", "email", "jane@example.com"),  # Cyrillic letters
+    ("j\u0430ne@example.c\u043em", "email", "jane@example.com"),  # a part of it is an address as it stands
+    ("jane_at_example_dot_com", "email", "jane@example.com"),
+    ("jane -at- example -dot- com", "email", "jane@example.com"),
+    ("jane @ example . com", "email", "jane@example.com"),
+    ("jane.doe at example.com", "email", "jane.doe@example.com"),
+    ("+1-555-O1O-9988", "phone", "+1-555-010-9988"),
     ("jane\u200b@example.com", "email", "jane@example.com"),
     ("１０.0.0.１", "ip", "10.0.0.1"),
     ("one zero dot zero dot zero dot one", "ip", "10.0.0.1"),
@@ -45,15 +51,16 @@ def test_plain_identifiers_equal_the_patterns_on_random_texts():
 ])
 def test_disguises_lead_back_to_their_place_in_the_text(disguised, kind, value):
     text = f"\U0001f600 Write to {disguised}, please."
-    found, = personal_data(text)
+    found, = (f for f in personal_data(text) if f["disguised"])
     start = text.index(disguised)
-    assert (found["kind"], found["value"], found["disguised"]) == (kind, value, True)
+    assert (found["kind"], found["value"]) == (kind, value)
     assert (found["start"], found["end"]) == (start, start + len(disguised))
 
 
 @pytest.mark.parametrize("text", [
     "We met at noon and saw one dot on the map.", "Look at the point of it all.", "one two three four",
-    "He arrived at work. Dot came later.", "seven plus eight is fifteen", "Ein Punkt, zwei Punkte."])
+    "He arrived at work. Dot came later.", "seven plus eight is fifteen", "Ein Punkt, zwei Punkte.",
+    "I work at example.com now.", "Read stay-at-home.html", "Sold 10 @ 2.50 each", "Come at 10.30 or at one. Dot knows."])
 def test_ordinary_sentences_hold_nothing(text):
     assert personal_data(text) == []
 
