@@ -1,8 +1,8 @@
 """Near-duplicate documents by a token-group matrix over their shingle sets.
 
 Similar documents are first put into groups: a document joins the most typical
-holder of the token that it shares with most others. The matrix holds the union of each group's tokens: a token's row lists the groups that
-have it. A document can only link to a member of a group whose union overlaps
+holder of the token that it shares with most others. The matrix holds the union
+of each group's tokens: a token's row lists the groups that have it. A document can only link to a member of a group whose union overlaps
 it enough, so it counts its tokens in the matrix and opens the groups that
 reach the bound (Li et al., "LES3", 2021). By the prefix principle the rarest
 tokens of both sides decide that, so only those are stored and joined.
@@ -26,8 +26,10 @@ from strata.llm.text import hashed_words, mix, shingle_set
 from strata.operators.graph import connected_components
 from strata.session import shared_dir
 
-SLOTS = 1 << 18
-CHUNK_TOKENS = 1 << 22
+MAX_SLOTS = 1 << 24
+SLOT_BLOCK = 1 << 16
+CHUNK_TOKENS = 1 << 20
+SHARE = 16  # one in so many of the tokens that are rare in their chunk is counted, for all of them
 BLOCK = 256
 MAX_BROADCAST = 1_000_000
 MIN_HITS = 4
@@ -39,23 +41,26 @@ def needed_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def _common_tokens(docs: DataFrame, words: int) -> np.ndarray:
-    """For each slot of token hashes, the log2 of how often its most repeated token occurs; bounded in size.
+def _token_counts(docs: DataFrame, words: int) -> DataFrame:
+    """(token, n) of the tokens that occur more than about ``SHARE`` times in all documents.
 
-    Tokens that never repeat within some million tokens of a task count as
-    rare. The values only order tokens, so any error costs time, not links.
+    A token that is rare in a chunk of documents is passed on with a chance in
+    proportion to its count, so the counts are right on average however many
+    chunks it is spread over.
     """
 
-    def repeated(batches):
+    def chosen(batches):
         held, size = [], 0
 
         def close():
             tokens = np.sort(np.concatenate(held))
             first = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
             counts = np.diff(np.append(first, len(tokens)))
-            often = counts > 1
-            return pa.RecordBatch.from_arrays([pa.array(tokens[first[often]].view(np.int64)),
-                                               pa.array(counts[often].astype(np.int64))], ["token", "n"])
+            tokens = tokens[first]
+            often = counts >= SHARE
+            passed = often | (mix(tokens ^ mix(tokens.sum())) % _U(SHARE) < counts.astype(np.uint64))
+            return pa.RecordBatch.from_arrays([pa.array(tokens[passed].view(np.int64)), pa.array(
+                np.where(often, counts, SHARE)[passed].astype(np.int64))], ["token", "n"])
 
         for batch in batches:
             for block in hashed_words(batch.column(0)):
@@ -68,20 +73,46 @@ def _common_tokens(docs: DataFrame, words: int) -> np.ndarray:
         if size:
             yield close()
 
-    counts = docs.select("text").mapInArrow(repeated, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    slots = counts.groupBy(F.pmod("token", F.lit(SLOTS)).cast("int").alias("slot")).agg(
-        F.log2(F.max("n")).cast("int").alias("level"))
-    found = slots.toPandas()
-    levels = np.zeros(SLOTS, np.uint8)
-    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
-    return levels
+    return (docs.select("text").mapInArrow(chosen, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+            .where(F.col("n") > SHARE))
+
+
+def _common_tokens(docs: DataFrame, words: int) -> np.ndarray:
+    """Two rows of slots with the log2 of how often the most common token of each slot occurs.
+
+    ``rarity`` looks a token up in both and takes the lower value. There are
+    four slots per common token, ``MAX_SLOTS`` at most. The values only order
+    tokens, so any error costs time, not links.
+    """
+    counts = _token_counts(docs, words).checkpoint()
+    slots = min(MAX_SLOTS, max(SLOT_BLOCK, 1 << (4 * counts.count()).bit_length()))
+    places = F.explode(F.array(F.col("token").bitwiseAND(slots - 1),
+                               F.shiftrightunsigned("token", 24).bitwiseAND(slots - 1) + slots)).alias("slot")
+
+    def fill(table: pa.Table) -> pa.Table:
+        levels = np.zeros(SLOT_BLOCK, np.uint8)
+        levels[table["slot"].to_numpy() % SLOT_BLOCK] = table["level"].to_numpy()
+        return pa.table({"block": table["block"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
+
+    blocks = (counts.select(places, F.log2("n").cast("int").alias("level")).groupBy("slot").agg(F.max("level").alias("level"))
+              .withColumn("block", F.expr(f"slot div {SLOT_BLOCK}"))
+              .groupBy("block").applyInArrow(fill, "block long, levels binary"))
+    levels = np.zeros((2 * slots // SLOT_BLOCK, SLOT_BLOCK), np.uint8)
+    for row in blocks.toLocalIterator():
+        levels[row["block"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.reshape(2, slots)
+
+
+def rarity(levels: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """How common each token is, at most."""
+    last = _U(levels.shape[1] - 1)
+    return np.minimum(levels[0][(tokens & last).astype(np.int64)], levels[1][(tokens >> _U(24) & last).astype(np.int64)])
 
 
 def _fingerprints(docs: DataFrame, words: int, percent: int, levels) -> DataFrame:
     """Per document: its set's size and identity, its rarest tokens, and how common its tokens are."""
 
     def describe(batches):
-        rank = levels.value
         for batch in batches:
             n, ids, tokens, common = [], [], [], []
             for block in hashed_words(batch.column(1)):
@@ -94,7 +125,7 @@ def _fingerprints(docs: DataFrame, words: int, percent: int, levels) -> DataFram
                         continue
                     other = mix(s)
                     ids.append(np.array([s.sum(), other.sum()]).tobytes())
-                    level = rank[(s % _U(SLOTS)).astype(np.int64)]
+                    level = rarity(levels.value, s)
                     need = needed_overlap(len(s), percent)
                     keep = len(s) - need + min(MIN_HITS, need)
                     order = np.lexsort([other, level])[:keep] if keep < len(s) else np.arange(len(s))
@@ -112,21 +143,24 @@ def _fingerprints(docs: DataFrame, words: int, percent: int, levels) -> DataFram
 def _opened_groups(sets: DataFrame, percent: int) -> DataFrame:
     """(key, doc_id, common) of each group's members and of the other documents that may link to them.
 
-    Two sets that link share at least ``need`` of their stored tokens.
+    Two sets that link share at least ``need`` of their stored tokens. The
+    matrix also has the smallest and the largest set that brought a token into
+    a group, since only sets of about the same size can link.
     """
     need = F.least(F.lit(MIN_HITS), F.ceil(F.col("n_shingles") * percent / 100)).alias("need")
     tokens = sets.select("doc_id", F.explode("tokens").alias("token"))
     repeated = tokens.groupBy("token").count().where("count > 1").select("token")
-    live = tokens.join(repeated, "token").join(sets.select("doc_id", need, "common"), "doc_id").checkpoint()
+    live = tokens.join(repeated, "token").join(sets.select("doc_id", need, "common", "n_shingles"), "doc_id").checkpoint()
     centres = live.groupBy("token").agg(F.count("*").alias("n"), F.max_by(
         "doc_id", F.struct("common", "doc_id")).alias("centre"))
     able = (live.join(centres, "token").groupBy("doc_id").agg(
-        F.count("*").alias("hits"), F.first("need").alias("need"), F.first("common").alias("common"),
+        F.count("*").alias("hits"), F.first("need").alias("need"), F.first("common").alias("common"), F.first("n_shingles").alias("n"),
         F.max_by("centre", F.struct("n", "token")).alias("home"),
         F.collect_list("token").alias("tokens")).where("hits >= need").checkpoint())  # a document has few rare tokens
-    tokens = able.select("doc_id", "need", "common", "home", F.explode("tokens").alias("token"))
-    matrix = tokens.select("token", F.col("home").alias("key")).distinct()
-    opened = (tokens.join(matrix, "token").where("key != home").groupBy("key", "doc_id").agg(
+    tokens = able.select("doc_id", "need", "common", "home", "n", F.explode("tokens").alias("token"))
+    matrix = tokens.groupBy("token", F.col("home").alias("key")).agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    fits = (F.col("n") * percent <= F.col("most") * 100) & (F.col("least") * percent <= F.col("n") * 100)
+    opened = (tokens.join(matrix, "token").where(fits & (F.col("key") != F.col("home"))).groupBy("key", "doc_id").agg(
         F.count("*").alias("hits"), F.first("need").alias("need"), F.first("common").alias("common"))
         .where("hits >= need"))
     return able.select(F.col("home").alias("key"), "doc_id", "common").unionByName(
@@ -267,7 +301,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    levels = spark.sparkContext.broadcast(_common_tokens(docs, words))  # SLOTS bytes
+    levels = spark.sparkContext.broadcast(_common_tokens(docs, words))  # 2 * MAX_SLOTS bytes at most
     prints = _fingerprints(docs, words, percent, levels).checkpoint()
     # Equal sets need no comparison: the smallest id stands for all of them.
     classes = prints.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(
@@ -286,9 +320,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have their component's smallest doc_id."""
+    """The rows of ``docs``, with all their columns, that have their component's smallest doc_id.
+
+    Texts without words all stay. Of rows that repeat both doc_id and text, one stays.
+    """
     others = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy(F.col("doc_id").alias("id")).count().where("count > 1").select("id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    again = F.col("doc_id").eqNullSafe(F.col("id"))
+    return kept.join(repeated, again, "left_anti").unionByName(
+        kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from strata.llm import (
     language,
     neighbour_graph,
     packing,
+    text,
     toxicity,
     url_rules,
     warc,
@@ -124,6 +125,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert [(r["n_shingles"], r["component_id"]) for r in rows] == [(len(s), r) for s, r in zip(sets, root)]
 
 
+@pytest.mark.parametrize("chunk", [100, 1 << 20])
+def test_common_tokens_are_known_however_many_chunks_they_are_spread_over(spark, monkeypatch, chunk):
+    monkeypatch.setattr(jaccard_join, "CHUNK_TOKENS", chunk)
+    docs = table(spark, [" ".join(["common", *(f"own{i}x{j}" for j in range(40))]) for i in range(2000)])
+    levels = jaccard_join._common_tokens(docs, 1)
+    block, = text.hashed_words(pa.array(["common", "own7x1", "own8x2", "own9x3", "own10x4", "own11x5"]))
+    found = [int(jaccard_join.rarity(levels, text.shingle_set(words, 1))[0]) for _, words in block.rows()]
+    assert found[0] in (10, 11) and np.median(found[1:]) == 0
+
+
+def test_rows_loaded_twice_are_kept_once(spark):
+    docs = table(spark, [*ODD, " ".join(prose(50))])
+    twice = docs.unionByName(docs).unionByName(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))
+    kept = jaccard_join.drop_near_duplicates(twice)
+    assert kept.columns == docs.columns
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["0", "1", "2", "3", "4", "5", "6", "7", "9", "None"]
+
+
 def test_graph_search_finds_most_neighbours_and_skips_unusable_vectors(spark):
     vectors = RNG.normal(size=(600, 16))
     vectors[7] = vectors[50]  # a tie
