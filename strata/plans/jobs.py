@@ -9,6 +9,7 @@ reads (the writer refuses).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +59,11 @@ def silver_build(spark: SparkSession, layout: Layout) -> DataFrame:
     written = []
     for entity, refine in SILVER_ENTITIES.items():
         bronze = read_table(spark, layout.bronze(entity), layout.fmt)
-        written.append((f"silver_{entity}", write_table(refine(bronze), layout.silver(entity), fmt=layout.fmt)))
+        written.append((layout.table_name("silver", entity),
+                        write_table(refine(bronze), layout.silver(entity), fmt=layout.fmt)))
     stored = {e: read_table(spark, layout.silver(e), layout.fmt) for e in SILVER_ENTITIES}
     enriched = enrich_orders(stored["orders"], stored["customers"], stored["products"], stored["regions"])
-    written.append(("silver_orders_enriched",
+    written.append((layout.table_name("silver", "orders_enriched"),
                     write_table(enriched, layout.silver("orders_enriched"), fmt=layout.fmt)))
     return _count_rows(spark, "table_name", written, layout.fmt)
 
@@ -82,7 +84,7 @@ def gold_build(spark: SparkSession, layout: Layout, top_n: int = 20) -> DataFram
     enriched = read_table(spark, layout.silver("orders_enriched"), layout.fmt)
     written = []
     for name, table in gold_tables(enriched, top_n).items():
-        written.append((f"gold_{name}", write_table(table, layout.gold(name), fmt=layout.fmt)))
+        written.append((layout.table_name("gold", name), write_table(table, layout.gold(name), fmt=layout.fmt)))
     return _count_rows(spark, "table_name", written, layout.fmt)
 
 
@@ -91,10 +93,9 @@ def quality_report(spark: SparkSession, layout: Layout, min_rows: int = 0,
     """Check suites on silver customers (key customer_id) and enriched orders (key order_id)."""
     customers = read_table(spark, layout.silver("customers"), layout.fmt)
     enriched = read_table(spark, layout.silver("orders_enriched"), layout.fmt)
-    return (quality.quality_suite(customers, "silver_customers", ["customer_id"], min_rows,
-                                  max_null_pct=max_null_pct)
-            .unionByName(quality.quality_suite(enriched, "silver_orders_enriched", ["order_id"], min_rows,
-                                               max_null_pct=max_null_pct)))
+    suites = [quality.quality_suite(table, layout.table_name("silver", entity), [key], min_rows, max_null_pct=max_null_pct)
+              for entity, key, table in (("customers", "customer_id", customers), ("orders_enriched", "order_id", enriched))]
+    return suites[0].unionByName(suites[1])
 
 
 # Natural key of each gold table; order counts is one row and has none.
@@ -106,7 +107,7 @@ GOLD_KEYS = {"revenue_by_region": ["region"], "top_products": ["product_id"],
 def quality_report_gold(spark: SparkSession, layout: Layout, min_rows: int = 1,
                         max_null_pct: float = 100.0) -> DataFrame:
     """Check suites on every gold table with its natural key."""
-    parts = [quality.quality_suite(read_table(spark, layout.gold(name), layout.fmt), f"gold_{name}",
+    parts = [quality.quality_suite(read_table(spark, layout.gold(name), layout.fmt), layout.table_name("gold", name),
                                    GOLD_KEYS[name], min_rows, max_null_pct=max_null_pct)
              for name in GOLD_TABLES]
     out = parts[0]
@@ -127,3 +128,23 @@ def full_refresh_run(spark: SparkSession, layout: Layout,
     gold_build(spark, layout).collect()
     quality_report(spark, layout).collect()
     return read_table(spark, layout.gold("revenue_by_region"), layout.fmt)
+
+
+def written_tables(spark: SparkSession, layout: Layout) -> DataFrame:
+    """(layer, entity, table_name, rows) of every table of a full refresh, as read back from its place."""
+    parts = [read_table(spark, layout.path(layer, entity), layout.fmt).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(layer).alias("layer"), F.lit(entity).alias("entity"),
+                     F.lit(layout.table_name(layer, entity)).alias("table_name"), "rows")
+             for layer, entity in layout.entities()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def configured_refresh_run(spark: SparkSession, settings: dict,
+                           batch_time: dt.datetime | str | None = None) -> DataFrame:
+    """A full refresh with a deployment's own folders, file patterns and table names; lists the tables.
+
+    See ``Layout.from_settings`` for the settings.
+    """
+    layout = Layout.from_settings(settings)
+    full_refresh_run(spark, layout, batch_time)
+    return written_tables(spark, layout)

@@ -7,11 +7,14 @@ and returns a lazy DataFrame over the whole tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import (
     approx,
+    asof,
     baskets,
     customers,
     graph,
@@ -20,13 +23,15 @@ from strata.operators import (
     models,
     profiling,
     quality,
+    recommend,
+    restatement,
     sales,
     validation,
 )
 from strata.operators.cleaning import clean_strings as _clean_strings
 from strata.operators.cleaning import coerce_numeric as _coerce_numeric
 from strata.operators.dedup import latest_per_key
-from strata.plans import jobs, upserts
+from strata.plans import deliveries, jobs, retention, upserts
 from strata.plans.layout import Layout
 from strata.plans.retail import RAW_TABLES, Retail
 from strata.session import run_folder, shared_dir
@@ -440,6 +445,32 @@ def gold_refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, gold).orderBy(F.col("order_date").asc_nulls_first())
 
 
+def incremental_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """After a full refresh, load the later order delivery into every layer; totals of the gold tables."""
+    layout = _layout(spark, folder, "incremental_refresh_run")
+    jobs.full_refresh_run(spark, layout)
+    return deliveries.load_order_delivery(spark, layout, "raw_order_updates*.parquet")
+
+
+def configured_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A full refresh under a deployment's own table names; every table written, with its rows."""
+    root, entities = run_folder(spark, "configured_refresh_run"), ("customers", "orders", "products", "regions")
+    reports = ("revenue_by_region", "top_products", "customer_lifetime_value", "order_counts", "orders_by_date")
+    return jobs.configured_refresh_run(spark, {
+        "input": folder, "feeds": {e: f"raw_{e}*.parquet" for e in entities},
+        "bronze": {"folder": f"{root}/landing", "tables": {e: f"landing_{e}" for e in entities}},
+        "silver": {"folder": f"{root}/core", "tables": {e: f"core_{e}" for e in (*entities, "orders_enriched")}},
+        "gold": {"folder": f"{root}/mart", "tables": {e: f"mart_{e}" for e in reports}}})
+
+
+def customer_retention_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Build bronze and silver, then erase customers inactive since before 2024; the silver customers."""
+    layout = _layout(spark, folder, "customer_retention_purge")
+    jobs.bronze_ingest(spark, layout).collect()
+    jobs.silver_build(spark, layout).collect()
+    return retention.purge_inactive_customers(spark, layout, dt.date(2024, 1, 1)).drop(*feeds.LINEAGE_COLUMNS)
+
+
 def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Split silver orders into valid and quarantined tables; the quarantine read back."""
     r = Retail(spark, folder)
@@ -516,3 +547,20 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def order_sessionization(spark: SparkSession, folder: str) -> DataFrame:
     """Customer shopping sessions separated by more than seven days without an order."""
     return customers.order_sessions(Retail(spark, folder).orders, 7)
+
+
+def orders_as_of_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order with the customer and product attributes that were valid on the day it was placed."""
+    r = Retail(spark, folder)
+    return asof.orders_as_of_purchase(r.orders, r.raw("raw_customers"), r.raw("raw_products"))
+
+
+def revenue_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the later order delivery changes the daily sales reported from the first one."""
+    r = Retail(spark, folder)
+    return restatement.revenue_restatement(r.orders, r.merged_orders)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each customer that they had not bought by 2025-10-02, learned from orders up to then."""
+    return recommend.recommend_products(Retail(spark, folder).orders, dt.date(2025, 10, 3), 10)
