@@ -64,12 +64,12 @@ def silver_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned orders, one row per order_id (latest version)."""
-    return Retail(spark, folder).orders
+    return Retail(spark, folder).order_rows
 
 
 def orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Silver orders left-joined to customers, products and regions."""
-    return Retail(spark, folder).enriched
+    return Retail(spark, folder).enriched_rows
 
 
 # --- gold metrics -----------------------------------------------------------
@@ -424,7 +424,7 @@ def silver_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the later order delivery into a stored, key-bucketed silver orders table."""
     r = Retail(spark, folder)
     path = _layout(spark, folder, "silver_orders_upsert").silver("orders")
-    upserts.write_bucketed(r.orders, path, ["order_id"], ORDER_BUCKETS)
+    upserts.write_bucketed(r.order_rows, path, ["order_id"], ORDER_BUCKETS)
     upserts.upsert_table(spark, path, r.raw("raw_order_updates"), ["order_id"], buckets=ORDER_BUCKETS)
     return upserts.read_bucketed(spark, path)
 
@@ -435,7 +435,7 @@ def gold_refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:
     layout = _layout(spark, folder, "gold_refresh_after_upsert")
     silver, gold = layout.silver("orders"), layout.gold("orders_by_date")
     delivery = r.raw("raw_order_updates")
-    upserts.write_bucketed(r.orders, silver, ["order_id"], ORDER_BUCKETS)
+    upserts.write_bucketed(r.order_rows, silver, ["order_id"], ORDER_BUCKETS)
     write_table(metrics.orders_by_date(upserts.read_bucketed(spark, silver)), gold)
     shared_dir(spark)
     before = upserts.touched_rows(upserts.read_bucketed(spark, silver), delivery, ["order_id"]).checkpoint(eager=True)
@@ -475,7 +475,7 @@ def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Split silver orders into valid and quarantined tables; the quarantine read back."""
     r = Retail(spark, folder)
     layout = _layout(spark, folder, "quarantine_bad_orders")
-    checked = validation.with_reasons(r.orders, r.customers, r.products, r.regions)
+    checked = validation.with_reasons(r.order_rows, r.customers, r.products, r.regions)
     valid, broken = validation.split_valid(checked)
     write_table(valid, layout.silver("orders_valid"))
     write_table(broken, layout.silver("orders_quarantine"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import entities
 from strata.operators.cleaning import clean_strings
-from strata.operators.dedup import latest_copy_per_key
+from strata.operators.dedup import latest_copy_per_key, latest_per_key
 from strata.operators.enrich import enrich_orders
 
 # The raw feeds, one Parquet table each.
@@ -48,15 +48,25 @@ class Retail:
 
     @cached_property
     def orders(self) -> DataFrame:
+        """Silver orders for reports: a query reads and shuffles only the columns that it uses."""
         # The order system stamps every change, so rows of one order and update time are copies.
         return latest_copy_per_key(clean_strings(self.raw("raw_orders")), ["order_id"], "updated_at")
 
+    @cached_property
+    def order_rows(self) -> DataFrame:
+        """The same orders for whoever needs whole rows: each is shuffled as one value."""
+        return latest_per_key(clean_strings(self.raw("raw_orders")), ["order_id"], "updated_at")
+
     @cached_property
     def merged_orders(self) -> DataFrame:
-        """Silver orders after merging the later delivery: latest version per order."""
-        from strata.plans.upserts import merge_latest
-        return merge_latest(self.orders, self.raw("raw_order_updates"), ["order_id"])
+        """Silver orders after merging the later delivery: latest version per order over both."""
+        both = self.raw("raw_orders").unionByName(self.raw("raw_order_updates"))
+        return latest_per_key(clean_strings(both), ["order_id"], "updated_at")
 
     @cached_property
     def enriched(self) -> DataFrame:
         return enrich_orders(self.orders, self.customers, self.products, self.regions)
+
+    @cached_property
+    def enriched_rows(self) -> DataFrame:
+        return enrich_orders(self.order_rows, self.customers, self.products, self.regions)
