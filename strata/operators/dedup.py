@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructType, ArrayType
 
 from strata.functions import qcol
+from strata.sources.feeds import LINEAGE_COLUMNS
 
 _PACK = "__latest"
 
@@ -62,6 +63,36 @@ def latest_copy_per_key(df: DataFrame, key_columns: list[str], order_by: str) ->
     return df.groupBy(*[qcol(k) for k in key_columns]).agg(*latest).select(*[qcol(c) for c in df.columns])
 
 
+def _join_keys(df: DataFrame, other: DataFrame, keys: list[str], how: str, *columns) -> DataFrame:
+    """Join on equal keys, where NULL equals NULL; ``other`` brings its keys, renamed, and ``columns``."""
+    side = other.select(*[qcol(k).alias(f"__key{i}") for i, k in enumerate(keys)], *columns)
+    return df.join(side, [qcol(k).eqNullSafe(F.col(f"__key{i}")) for i, k in enumerate(keys)], how)
+
+
+def changed_rows(stored: DataFrame, delivery: DataFrame, keys: list[str], order_by: str = "updated_at") -> DataFrame:
+    """The delivery's latest row per key, where it is newer than the stored one or has none.
+
+    Both tables hold cleaned text. Rows that tie on ``order_by`` are compared
+    by their other columns, greatest first with NULLs last. Lineage columns do
+    not count, so the same rows delivered again change nothing.
+    """
+    values = [order_by, *(c for c in stored.columns if c not in (*keys, order_by, *LINEAGE_COLUMNS))]
+    incoming = latest_per_key(delivery.select(*map(qcol, stored.columns)), keys, order_by)
+    both = _join_keys(incoming, stored, keys, "left", F.struct(*map(qcol, values)).alias("__held"))
+    return (both.where(F.col("__held").isNull() | (F.struct(*map(qcol, values)) > F.col("__held")))
+            .select(*map(qcol, stored.columns)))
+
+
+def with_keys_of(df: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` whose key occurs in ``rows``."""
+    return _join_keys(df, rows, keys, "left_semi")
+
+
+def replace_rows(stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``stored`` with the rows of the same key replaced by, and new keys added from, ``rows``."""
+    return _join_keys(stored, rows, keys, "left_anti").unionByName(rows.select(*map(qcol, stored.columns)))
+
+
 def any_per_key(df: DataFrame, key_columns: list[str]) -> DataFrame:
     """Keep one arbitrary row per key (NULL is one key value)."""
     return df.dropDuplicates(list(key_columns))

@@ -10,6 +10,7 @@ can a delivery: its rows no longer change anything.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 from strata.functions import qcol
 from strata.operators import metrics
 from strata.operators.cleaning import clean_strings
-from strata.operators.dedup import latest_per_key
+from strata.operators.dedup import changed_rows, replace_rows, with_keys_of
 from strata.operators.enrich import enrich_orders
 from strata.plans.jobs import gold_tables, quality_report
 from strata.plans.layout import GOLD_TABLES, Layout
 from strata.session import shared_dir
 from strata.sources import add_lineage, read_table, scan_feed, write_table
-from strata.sources.feeds import LINEAGE_COLUMNS
 from strata.sources.replace import TableChange, finish_changes
 
 
@@ -34,28 +34,8 @@ def append_new_files(spark: SparkSession, path: str, delivery: DataFrame, fmt: s
     return write_table(delivery.join(known, "_source_file", "left_anti").select(delivery.columns), path, "append", fmt=fmt)
 
 
-def changed_rows(stored: DataFrame, delivery: DataFrame, key: str, order_by: str = "updated_at") -> DataFrame:
-    """The delivery's latest row per key, where it is newer than the stored one or has none.
-
-    Rows that tie on ``order_by`` are compared by their other columns, greatest
-    first with NULLs last. Lineage columns do not count, so the same rows
-    delivered again change nothing.
-    """
-    values = [order_by, *(c for c in stored.columns if c not in (key, order_by, *LINEAGE_COLUMNS))]
-    incoming = latest_per_key(clean_strings(delivery).select(stored.columns), [key], order_by)
-    held = stored.select(qcol(key).alias("__key"), F.struct(*map(qcol, values)).alias("__held"))
-    return (incoming.join(held, qcol(key).eqNullSafe(F.col("__key")), "left")
-            .where(F.col("__held").isNull() | (F.struct(*map(qcol, values)) > F.col("__held"))).select(stored.columns))
-
-
-def replace_rows(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``stored`` with the rows of the same key replaced by, and new keys added from, ``rows``."""
-    keys = rows.select(qcol(key).alias("__key"))
-    kept = stored.join(keys, qcol(key).eqNullSafe(F.col("__key")), "left_anti")
-    return kept.unionByName(rows.select(stored.columns))
-
-
-def recount(report: DataFrame, report_key: str, orders: DataFrame, order_key: Column, touched: DataFrame, metric) -> DataFrame:
+def recount(report: DataFrame, report_key: str, orders: DataFrame, order_key: Column, touched: DataFrame,
+            metric: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``report`` with the groups in ``touched`` (one column, ``__key``) computed anew from ``orders``."""
     kept = report.join(touched, qcol(report_key).eqNullSafe(F.col("__key")), "left_anti")
     return kept.unionByName(metric(orders.join(touched, order_key.eqNullSafe(F.col("__key")), "left_semi")))
@@ -77,16 +57,15 @@ def load_order_delivery(spark: SparkSession, layout: Layout, pattern: str,
 
     stored = {e: read_table(spark, layout.silver(e), layout.fmt)
               for e in ("orders", "customers", "products", "regions", "orders_enriched")}
-    changed = changed_rows(stored["orders"], delivery, "order_id").checkpoint()
+    changed = changed_rows(stored["orders"], clean_strings(delivery), ["order_id"]).checkpoint()
     if not changed.isEmpty():
         change = TableChange(spark, layout.changes, layout.fmt)
-        change.stage(layout.silver("orders"), replace_rows(stored["orders"], changed, "order_id"))
+        change.stage(layout.silver("orders"), replace_rows(stored["orders"], changed, ["order_id"]))
         before = stored["orders_enriched"]
         now = enrich_orders(changed, stored["customers"], stored["products"], stored["regions"])
-        after = change.stage(layout.silver("orders_enriched"), replace_rows(before, now, "order_id"))
+        after = change.stage(layout.silver("orders_enriched"), replace_rows(before, now, ["order_id"]))
 
-        ids = changed.select(F.col("order_id").alias("__key"))
-        earlier = before.join(ids, F.col("order_id").eqNullSafe(F.col("__key")), "left_semi")
+        earlier = with_keys_of(before, changed, ["order_id"])
         reports = gold_tables(after, top_n)
         for name, key, group in (("customer_lifetime_value", "customer_id", lambda df: F.col("customer_id")),
                                  ("orders_by_date", "order_date", metrics.day_of)):

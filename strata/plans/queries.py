@@ -36,6 +36,7 @@ from strata.plans.layout import Layout
 from strata.plans.retail import RAW_TABLES, Retail
 from strata.session import run_folder, shared_dir
 from strata.sources import feeds, tables
+from strata.sources.current import CurrentTable
 from strata.sources.tables import write_table
 
 # Declared schema of the orders feed (and of its later deliveries).
@@ -416,17 +417,19 @@ def bronze_append_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_table(spark, path)
 
 
-# Key buckets of the stored silver orders table used by the upsert jobs.
+# Key buckets of the stored silver orders table that the daily sales refresh merges into.
 ORDER_BUCKETS = 16
 
 
 def silver_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the later order delivery into a stored, key-bucketed silver orders table."""
+    """Merge the later order delivery into a stored silver orders table, bucketed by ranges of order_id."""
     r = Retail(spark, folder)
+    orders = r.raw("raw_orders")
     path = _layout(spark, folder, "silver_orders_upsert").silver("orders")
-    upserts.write_bucketed(r.order_rows, path, ["order_id"], ORDER_BUCKETS)
-    upserts.upsert_table(spark, path, r.raw("raw_order_updates"), ["order_id"], buckets=ORDER_BUCKETS)
-    return upserts.read_bucketed(spark, path)
+    table = CurrentTable(spark, path, orders.schema, ["order_id"])
+    table.merge(orders, 0)
+    table.merge(r.raw("raw_order_updates"), 1)
+    return table.read()
 
 
 def gold_refresh_after_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata import __main__ as cli
 from strata.operators import metrics
+from strata.operators.dedup import changed_rows, replace_rows
 from strata.operators.enrich import enrich_orders
 from strata.plans import deliveries, jobs, retention
 from strata.plans.layout import GOLD_TABLES, Layout
@@ -88,9 +89,9 @@ def test_only_newer_rows_count_as_changed(spark):
     stored = spark.createDataFrame([(1, "b", t[1], t[0]), (2, "b", t[1], t[0]), (3, "b", t[1], t[0]), (None, "b", t[1], t[0])], schema)
     delivery = spark.createDataFrame([(1, "a", t[1], t[3]), (1, "b", t[1], t[3]), (2, "c", t[1], t[3]), (3, "z", t[0], t[3]),
                                       (None, None, t[2], t[3]), (4, "n", None, t[3])], schema)
-    changed = deliveries.changed_rows(stored, delivery, "id")
+    changed = changed_rows(stored, delivery, ["id"])
     assert_same_rows([r[:2] for r in spark_rows(changed)], [(2, "c"), (None, None), (4, "n")])
-    merged = deliveries.replace_rows(stored, changed, "id")
+    merged = replace_rows(stored, changed, ["id"])
     assert_same_rows([r[:2] for r in spark_rows(merged)], [(1, "b"), (2, "c"), (3, "b"), (None, None), (4, "n")])
 
 
