@@ -1,8 +1,10 @@
 """Token ids of texts by a public tokenizer file, encoded once per distinct word.
 
 The tokenizer's pre-tokenisation never joins text across white space, so a
-text's ids are those of its words in order. Each Python worker keeps the ids
-of the words it has met and calls the tokenizers library for new ones only.
+text's ids are those of its words in order. An encoder keeps the ids of the
+words it has met and calls the tokenizers library for new ones only. Send it to
+the tasks as a broadcast variable: each Python worker then has one, and drops
+it with its words when it turns to work that doesn't use it.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ _LETTERS[97:123] = True
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~")] = True
 _PLAIN = re.compile(rb"[a-z]+").fullmatch
-_encoders: dict[str, "WordEncoder"] = {}
 
 
 def default_tokenizer() -> str:
@@ -38,10 +39,14 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        self.path = path
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self._forget()
 
+    def __reduce__(self):
+        return WordEncoder, (self.path,)
+
     def _forget(self) -> None:
         self.index: dict[bytes, int] = {}
         self.starts = np.zeros(0, np.int64)
@@ -92,20 +97,13 @@ class WordEncoder:
         return ids, ends[bounds]
 
 
-def encoder(path: str) -> WordEncoder:
-    """This worker's encoder for a tokenizer file, kept from batch to batch."""
-    if path not in _encoders:
-        _encoders[path] = WordEncoder(path)
-    return _encoders[path]
-
-
-def encode_column(column: pa.Array, path: str, end_id: int) -> Iterator[np.ndarray]:
+def encode_column(column: pa.Array, encoder: WordEncoder, end_id: int) -> Iterator[np.ndarray]:
     """Ids of each row's text with ``end_id`` appended, row by row; null text counts as empty."""
     data, offsets = text_bytes(column)
-    row, enc = 0, encoder(path)
+    row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
-        ids, bounds = enc.encode(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+        ids, bounds = encoder.encode(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             yield np.append(ids[low:high], np.uint32(end_id))
         row = end

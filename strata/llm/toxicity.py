@@ -31,7 +31,7 @@ from strata.session import shared_dir
 MAX_TRAINING = 20_000
 MAX_TOKENS = 50_000
 STEMS = range(3, 8)
-MEMO_WORDS = 500_000
+MEMO_WORDS = 200_000
 TOKEN = re.compile(r"[^\W\d_]+")
 PASSAGES = "array<struct<start:int,end:int,score:double>>"
 

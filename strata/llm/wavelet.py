@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.encoding import default_tokenizer, encode_column
+from strata.llm.encoding import WordEncoder, default_tokenizer, encode_column
 from strata.session import run_folder
 
 MAGIC = b"WVM1"
@@ -147,7 +147,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str | None = None,
     as empty; ``end_id`` closes every document. Rows that share a doc_id are
     ordered by text; a null doc_id comes first. Other columns are ignored.
     """
-    tokenizer = tokenizer or default_tokenizer()
+    encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer or default_tokenizer()))
 
     def shards(batches):
         part, before = TaskContext.get().partitionId(), 0
@@ -162,7 +162,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str | None = None,
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for key, doc in zip(batch.column(0).to_pylist(), encode_column(batch.column(1), tokenizer, end_id)):
+            for key, doc in zip(batch.column(0).to_pylist(), encode_column(batch.column(1), encoder.value, end_id)):
                 keys.append(key)
                 ids.append(doc)
                 size += len(doc)

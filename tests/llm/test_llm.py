@@ -24,7 +24,7 @@ from strata.llm import (
     warc,
     wavelet,
 )
-from strata.llm.encoding import default_tokenizer, encode_column
+from strata.llm.encoding import WordEncoder, default_tokenizer, encode_column
 from strata.session import run_folder
 
 RNG = np.random.default_rng(5)
@@ -47,7 +47,7 @@ def test_encoding_equals_the_tokenizer_on_whole_texts():
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(default_tokenizer())
     texts = [*ODD, "It's ABC, don't... <|endoftext|> <|ENDOFTEXT|> J\u030c x\u3000y", "long" * 3000 + "."]
-    for text, ids in zip(texts, encode_column(pa.array(texts), default_tokenizer(), 7)):
+    for text, ids in zip(texts, encode_column(pa.array(texts), WordEncoder(default_tokenizer()), 7)):
         assert ids.tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 7]
 
 
@@ -62,7 +62,7 @@ def test_wavelet_matrix_answers_like_the_plain_sequence(spark):
     docs = table(spark, ODD)
     path = wavelet.write_token_shards(docs, run_folder(spark, "test-tokens"), shard_tokens=4)
     rows = wavelet.read_documents(spark.read.parquet(path)).orderBy("start").collect()
-    expected = list(encode_column(pa.array(ODD), default_tokenizer(), 2))
+    expected = list(encode_column(pa.array(ODD), WordEncoder(default_tokenizer()), 2))
     assert [r["doc_id"] for r in rows] == list(range(len(ODD)))
     assert [r["ids_crc32"] for r in rows] == [zlib.crc32(e.astype("<u4").tobytes()) for e in expected]
     assert [r["start"] for r in rows] == np.cumsum([0, *map(len, expected)])[:-1].tolist()
@@ -71,7 +71,7 @@ def test_wavelet_matrix_answers_like_the_plain_sequence(spark):
 def test_packing_places_every_token_once(spark):
     texts = [*ODD, *(" ".join(prose(n)) for n in (900, 40, 300, 1200, 7))]
     rows = packing.pack_documents(table(spark, texts)).collect()
-    for i, ids in enumerate(encode_column(pa.array(texts), default_tokenizer(), 1)):
+    for i, ids in enumerate(encode_column(pa.array(texts), WordEncoder(default_tokenizer()), 1)):
         pieces = sorted((r["start"], r["ids"]) for r in rows if r["doc_id"] == i)
         assert b"".join(p for _, p in pieces) == ids.astype("<u4").tobytes()
     sizes = {}
@@ -234,7 +234,7 @@ def test_packing_brings_related_documents_together_from_all_over_the_table(spark
     sequences = {}
     for r in rows:
         sequences.setdefault(r["sequence_id"], []).append(r["doc_id"] % 40)
-    ids = list(encode_column(pa.array(texts), default_tokenizer(), 1))
+    ids = list(encode_column(pa.array(texts), WordEncoder(default_tokenizer()), 1))
     mixed = np.array_split(RNG.permutation(1200), sum(map(len, ids)) // 6000)  # shards as large, dealt by chance
     by_chance = [[shard[doc] % 40 for doc, _, _ in pieces] for shard in mixed
                  for pieces in packing.pack_shard([ids[i] for i in shard], 1024)]
