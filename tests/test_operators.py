@@ -169,15 +169,16 @@ def test_duplicates_count_surplus_rows_with_null_as_a_key(spark):
 
 
 def test_quality_suite_rows_and_empty_table(spark):
-    df = spark.createDataFrame([("c1", "Alice"), ("c2", None), ("c2", "Bob")], "customer_id string, name string")
-    out = {r["check_name"]: r for r in quality.quality_suite(df, "customers", ["customer_id"]).collect()}
+    parts = [("bolt", 4), ("bolt", 7), ("nut", None), ("pin", 2), ("cap", 9), ("rod", 1)]
+    df = spark.createDataFrame(parts, "part string, bin int")
+    out = {r["check_name"]: r for r in quality.quality_suite(df, "parts", ["part"]).collect()}
     assert set(out) == {"row_count", "nulls", "duplicates"}
-    assert out["row_count"]["value"] == 3.0 and out["duplicates"]["value"] == 1.0
-    assert out["nulls"]["value"] == pytest.approx(100 / 3)
-    assert "33.33%" in out["nulls"]["message"]
-    no_key = quality.quality_suite(df, "customers", ["missing"])
+    assert out["row_count"]["value"] == 6.0 and out["duplicates"]["value"] == 1.0
+    assert out["nulls"]["value"] == pytest.approx(100 / 6)
+    assert "16.67%" in out["nulls"]["message"]
+    no_key = quality.quality_suite(df, "parts", ["missing"])
     assert [r["check_name"] for r in no_key.collect()] == ["row_count", "nulls"]
-    empty = {r["check_name"]: r for r in quality.quality_suite(df.limit(0), "e", ["customer_id"], 1).collect()}
+    empty = {r["check_name"]: r for r in quality.quality_suite(df.limit(0), "e", ["part"], 1).collect()}
     assert empty["nulls"]["passed"] and empty["nulls"]["value"] is None and not empty["row_count"]["passed"]
     none_checked = {r["check_name"]: r for r in quality.quality_suite(df, "c", null_columns=[]).collect()}
     assert none_checked["nulls"]["value"] == 0.0
