@@ -33,7 +33,7 @@ from strata.llm.text import NOT_WORD, hashed_words, mix
 WINDOW = 2048
 SHARD_TOKENS = 1 << 19
 SLOTS = 1 << 18
-SAMPLE = 20_000
+RAREST = 20_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, ids binary")
 
@@ -145,29 +145,30 @@ def _rows(keys: list, docs: list[np.ndarray], first: int, window: int, with_ids:
 
 
 def _word_weights(docs: DataFrame) -> np.ndarray:
-    """How telling the words of each slot of hashes are, from about SAMPLE documents.
+    """How telling the words of each slot of hashes are, counted over all documents.
 
-    Words that one sampled document has, or more than a tenth of them, weigh
-    nothing: they bring together too few documents or too many.
+    Words that one document has, or fewer than one in RAREST, or more than a
+    tenth of them, weigh nothing: they bring together too few documents or too
+    many.
     """
 
     def count(batches):
         found = np.zeros(SLOTS + 1, np.int64)  # the last slot counts documents
         for batch in batches:
+            found[SLOTS] += batch.num_rows
             for block in hashed_words(batch.column(0), NOT_WORD):
                 for _, row in block.rows():
-                    found[np.unique(row % np.uint64(SLOTS)).astype(np.int64)] += 1
-                    found[SLOTS] += 1
+                    found[(row % np.uint64(SLOTS)).astype(np.int64)] += 1  # once for a repeated word
         slots = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(found[slots])], ["slot", "n"])
 
-    rate = 1 + docs.count() // SAMPLE
-    rows = (docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rate)) == 0).select("text")
-            .mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
+    rows = (docs.select("text").mapInArrow(count, "slot long, n long")
+            .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())  # at most SLOTS + 1 rows
     found = np.zeros(SLOTS + 1)
     found[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy()
     found, n = found[:SLOTS], found[SLOTS]
-    return np.where((found > 1) & (found <= n / 10), np.log(max(n, 1) / np.maximum(found, 1)), 0).astype(np.float32)
+    telling = (found > max(1, n / RAREST)) & (found <= n / 10)
+    return np.where(telling, np.log(max(n, 1) / np.maximum(found, 1)), 0).astype(np.float32)
 
 
 def by_content(docs: DataFrame) -> DataFrame:

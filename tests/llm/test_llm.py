@@ -227,6 +227,12 @@ def test_graph_search_takes_queries_in_bounded_blocks(spark):
     assert len(whole) == 2000 and sorted(whole) == sorted(blocks)
 
 
+def test_packing_weighs_words_by_all_documents(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 100).alias("text"))
+    weights = packing._word_weights(docs)
+    assert np.allclose(weights[weights > 0], np.log(100)) and (weights > 0).sum() == 100
+
+
 def test_packing_brings_related_documents_together_from_all_over_the_table(spark):
     """Made-up topics with ten words of their own; documents of one topic lie 40 rows apart."""
     texts = [" ".join([*prose(20), *(f"{WORDS[i % 40]}{j}" for j in RNG.integers(0, 10, 40))]) for i in range(1200)]
