@@ -8,6 +8,10 @@ to the longest one known, by how well each context and its extensions coded
 the training texts. A text is its words in lower case, one blank between them,
 and an end mark, so layout does not count.
 
+The tree is weighted in parts: the contexts that end in the same SPLIT bytes
+form one, and shorter contexts the top. Texts are scored with a table of the
+most frequent bytes in contexts; the others are looked up by a join.
+
 A unigram word model of the same training texts gives a score to compare with.
 """
 
@@ -26,12 +30,15 @@ from strata.llm.text import BLOCK_BYTES, LOWER, SPACE, fold, hashed_words, text_
 from strata.session import shared_dir
 
 DEPTH = 5
-MAX_ENTRIES = 550_000
+SPLIT = 3
+PART_GRAMS = 1 << 18
+FREQUENT = 500_000
 MAX_WORDS = 1 << 20
 COUNT_CHUNK = 1 << 23
 END = 255  # no UTF-8 text has this byte
 _U = np.uint64
 _MULTIPLIER = _U(0x9E3779B97F4A7C15)
+_HELD = _U(1 << 8 * (DEPTH + 1))  # sets keys of the hash table apart from free slots
 
 
 def _streams(column: pa.Array):
@@ -137,73 +144,161 @@ def _bit_nodes(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 @dataclass
-class ContextTree:
-    """The weighted model: bit probabilities of every node, and whole bytes after known contexts in a hash table."""
+class Weighed:
+    """Nodes of some consecutive depths, with their parents and the odds of their own estimate against longer contexts."""
 
-    keys: list[np.ndarray]
-    chances: list[np.ndarray]
-    slots: np.ndarray
-    logs: np.ndarray
+    nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    parents: list[np.ndarray | None]
+    odds: list[np.ndarray | None]
+    weighted: np.ndarray
 
     @classmethod
-    def build(cls, tables: list[tuple[np.ndarray, np.ndarray]]) -> "ContextTree":
-        """From the sorted byte-in-context counts of each depth, the empty context first."""
-        nodes = [_bit_nodes(g, n.astype(np.float64)) for g, n in tables if len(g)]
-        parents = [None] + [np.searchsorted(nodes[d - 1][0], _shorter(nodes[d][0], d)) for d in range(1, len(nodes))]
-        weighted, odds = None, [None] * len(nodes)
-        for depth in reversed(range(len(nodes))):
-            keys, n0, n1 = nodes[depth]
-            own = _kt_block(n0, n1)
-            if weighted is None:
-                weighted = own
-                continue
-            up = parents[depth + 1]
-            rest0, rest1 = (n - np.bincount(up, below, len(keys)) for n, below in zip((n0, n1), nodes[depth + 1][1:]))
-            # What no longer context holds is coded like one more extension.
-            split = np.bincount(up, weighted, len(keys)) + np.where(rest0 + rest1 > 0, _kt_block(rest0, rest1), 0)
-            odds[depth] = np.exp(np.clip(own - split, -60, 60))
-            weighted = np.logaddexp(own, split) - math.log(2)
-        base, factor, chances = np.zeros(1), np.ones(1), []
-        for depth, (keys, n0, n1) in enumerate(nodes):
+    def build(cls, grams: np.ndarray, counts: np.ndarray, depths: range, longer: np.ndarray | None = None) -> "Weighed":
+        """From counts of bytes in contexts; ``longer``: how well longer contexts code each node of the last depth, as ln."""
+        nodes = []
+        for depth in depths:
+            short = _shorter(grams, depth + 1)
+            order = np.argsort(short, kind="stable")
+            nodes.append(_bit_nodes(short[order], counts[order].astype(np.float64)))
+        parents = [None] + [np.searchsorted(nodes[i - 1][0], _shorter(nodes[i][0], depths[i])) for i in range(1, len(nodes))]
+        odds, weighted = [None] * len(nodes), None
+        for i in reversed(range(len(nodes))):
+            weighted = _kt_block(*nodes[i][1:])
+            if longer is not None:
+                odds[i] = np.exp(np.clip(weighted - longer, -60, 60))
+                weighted = np.logaddexp(weighted, longer) - math.log(2)
+            if i:
+                longer = np.bincount(parents[i], weighted, len(nodes[i - 1][0]))
+        return cls(nodes, parents, odds, weighted)
+
+    def chances(self, base: np.ndarray, factor: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Each node's chance of a one, as ``base`` + ``factor`` * estimate; then both for the nodes below the last depth."""
+        out = []
+        for (_, n0, n1), parent, odds in zip(self.nodes, self.parents, self.odds):
             estimate = (n1 + 0.5) / (n0 + n1 + 1)
-            if depth:
-                base, factor = base[parents[depth]], factor[parents[depth]]
-            chances.append((base + factor * estimate).astype(np.float32))
-            if odds[depth] is not None:
-                weight = odds[depth] / (1 + odds[depth])
+            if parent is not None:
+                base, factor = base[parent], factor[parent]
+            out.append(base + factor * estimate)
+            if odds is not None:
+                weight = odds / (1 + odds)
                 base, factor = base + factor * weight * estimate, factor * (1 - weight)
-        tree = cls([k for k, _, _ in nodes], chances, np.zeros(1, _U), np.zeros(1, np.float32))
-        tree._hash([grams for grams, _ in tables[:len(nodes)]])
-        return tree
-
-    def _hash(self, tables: list[np.ndarray]) -> None:
-        """Fill the hash table with each depth's known bytes, with their log-probabilities, and known contexts."""
-        keys, values = [np.zeros(0, _U)], [np.zeros(0)]
-        for depth, grams in enumerate(tables):
-            contexts = np.unique(grams >> _U(8))
-            keys += [grams | _tag(depth), contexts | _tag(depth, context=True)]
-            values += [self._by_bits(grams, depth), np.zeros(len(contexts))]
-        keys, values = np.concatenate(keys), np.concatenate(values)
-        size = 1 << max(4, int(2.5 * len(keys)).bit_length())
-        slots, logs = np.zeros(size, _U), np.zeros(size, np.float32)
-        at = self._slot(keys, size)
+        return out, base, factor
+
+
+def _by_bits(keys: list[np.ndarray], chances: list[np.ndarray], grams: np.ndarray) -> np.ndarray:
+    """log10 of each byte's probability, each bit from the longest context that knows the bits before it."""
+    out = np.zeros(len(grams))
+    for bit in range(8):
+        node = (grams & ~_U(255)) | _U(1 << bit) | ((grams & _U(255)) >> _U(8 - bit))
+        one = np.full(len(grams), 0.5)
+        open_ = np.arange(len(grams))
+        for depth in reversed(range(len(keys))):
+            key = _shorter(node[open_], depth + 1)
+            at = np.minimum(np.searchsorted(keys[depth], key), len(keys[depth]) - 1)
+            hit = keys[depth][at] == key
+            one[open_[hit]] = chances[depth][at[hit]]
+            open_ = open_[~hit]
+        out += np.log10(np.where((grams >> _U(7 - bit)) & _U(1), one, 1 - one))
+    return out
+
+
+def _shorter(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The nodes' keys without the oldest of their ``depth`` context bytes."""
+    return keys & _U((1 << 8 * depth) - 1)
+
+
+def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return table["gram"].to_numpy().astype(_U), table["n"].to_numpy()
+
+
+class ContextTree:
+    """The weighted model of all bytes in contexts (gram, n); ``top`` holds its nodes above SPLIT."""
+
+    def __init__(self, grams: DataFrame):
+        self.grams, self.spark = grams, grams.sparkSession
+        self.parts = 1 + grams.count() // PART_GRAMS
+
+        def weigh(table: pa.Table) -> pa.Table:
+            part = Weighed.build(*_columns(table), range(SPLIT, DEPTH + 1))
+            nodes, at = np.unique(_shorter(part.nodes[0][0], SPLIT), return_inverse=True)
+            return pa.table({"node": nodes.astype(np.int64), "longer": np.bincount(at, part.weighted, len(nodes))})
+
+        # Both tables have a few rows for each of at most 2**24 sequences of SPLIT bytes.
+        longer = (self._by_part(grams).applyInArrow(weigh, "node long, longer double")
+                  .groupBy("node").agg(F.sum("longer").alias("longer")).toPandas().sort_values("node"))
+        short = grams.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * SPLIT) - 1)).alias("gram")).agg(
+            F.sum("n").alias("n")).toPandas()
+        keys, chances, base, factor = [], [], None, None
+        if len(short):
+            top = Weighed.build(short["gram"].to_numpy().astype(_U), short["n"].to_numpy(), range(SPLIT),
+                                longer["longer"].to_numpy())
+            keys = [k for k, _, _ in top.nodes]
+            chances, base, factor = top.chances(np.zeros(1), np.ones(1))
+        self.top = self.spark.sparkContext.broadcast((keys, chances, base, factor))
+
+    def _by_part(self, grams: DataFrame):
+        ending = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SPLIT) - 1))
+        return grams.groupBy(F.pmod(F.xxhash64(ending), F.lit(self.parts)).alias("part"))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """(gram, log): log10 of the probability of each byte in its context in ``wanted`` (gram)."""
+        top = self.top
+
+        def judge(table: pa.Table) -> pa.Table:
+            (keys, chances, base, factor), (grams, n) = top.value, _columns(table)
+            known, asked = n > 0, grams[n == 0]
+            if len(asked) and known.any():
+                part = Weighed.build(grams[known], n[known], range(SPLIT, DEPTH + 1))
+                above = np.searchsorted(keys[-1], _shorter(part.nodes[0][0], SPLIT))
+                keys = keys + [k for k, _, _ in part.nodes]
+                chances = chances + part.chances(base[above], factor[above])[0]
+            return pa.table({"gram": asked.astype(np.int64), "log": _by_bits(keys, chances, asked)})
+
+        rows = self.grams.select("gram", "n").unionByName(wanted.select("gram", F.lit(0).cast("long").alias("n")))
+        return self._by_part(rows).applyInArrow(judge, "gram long, log double")
+
+    def frequent(self, most: int = FREQUENT) -> "LogTable":
+        """The log-probabilities of up to ``most`` of the most frequent bytes in contexts."""
+        level = F.floor(F.log2("n") * 8)
+        left, least = most, None
+        for row in self.grams.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # 8 rows a doubling
+            left -= row["count"]
+            if left < 0:
+                break
+            least = row["level"]
+        rows = self.look_up(self.grams.where(level >= F.lit(least))).toPandas()
+        return LogTable(rows["gram"].to_numpy().astype(_U), rows["log"].to_numpy())
+
+    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each byte in its context, for a few of them."""
+        wanted = self.spark.createDataFrame([(int(g),) for g in np.unique(grams)], "gram long")
+        rows = self.look_up(wanted).toPandas().sort_values("gram")
+        return rows["log"].to_numpy()[np.searchsorted(rows["gram"].to_numpy(), grams.astype(np.int64))]
+
+
+class LogTable:
+    """Hash table from bytes in contexts to log-probabilities."""
+
+    def __init__(self, grams: np.ndarray, logs: np.ndarray):
+        size = 1 << max(4, int(2.5 * len(grams)).bit_length())
+        self.slots, self.logs = np.zeros(size, _U), np.zeros(size)
+        keys, at = grams | _HELD, self._slot(grams | _HELD)
         while len(keys):
-            free = np.flatnonzero(slots[at] == 0)
+            free = np.flatnonzero(self.slots[at] == 0)
             _, one = np.unique(at[free], return_index=True)
             placed = free[one]
-            slots[at[placed]], logs[at[placed]] = keys[placed], values[placed]
+            self.slots[at[placed]], self.logs[at[placed]] = keys[placed], logs[placed]
             left = np.ones(len(keys), bool)
             left[placed] = False
-            keys, values, at = keys[left], values[left], (at[left] + 1) % size
-        self.slots, self.logs = slots, logs
+            keys, logs, at = keys[left], logs[left], (at[left] + 1) % size
 
-    @staticmethod
-    def _slot(keys: np.ndarray, size: int) -> np.ndarray:
-        return ((keys * _MULTIPLIER) >> _U(65 - size.bit_length())).astype(np.int64)
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * _MULTIPLIER) >> _U(65 - len(self.slots).bit_length())).astype(np.int64)
 
-    def _find(self, keys: np.ndarray) -> np.ndarray:
-        """The slot of each key, -1 for those not held."""
-        at = self._slot(keys, len(self.slots))
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The slot of each byte in its context, -1 for those not held."""
+        keys = grams | _HELD
+        at = self._slot(keys)
         rest = np.flatnonzero(self.slots[at] != keys)
         while len(rest):
             empty = self.slots[at[rest]] == 0
@@ -213,85 +308,15 @@ class ContextTree:
             rest = rest[self.slots[at[rest]] != keys[rest]]
         return at
 
-    def _by_bits(self, grams: np.ndarray, longest: int = DEPTH) -> np.ndarray:
-        """log10 of each byte's probability, each bit from the longest context that knows the bits before it."""
-        out = np.zeros(len(grams))
-        for bit in range(8):
-            node = (grams & ~_U(255)) | _U(1 << bit) | ((grams & _U(255)) >> _U(8 - bit))
-            one = np.full(len(grams), 0.5)
-            open_ = np.arange(len(grams))
-            for depth in reversed(range(min(len(self.keys), longest + 1))):
-                key = node[open_] & _U((1 << 8 * (depth + 1)) - 1)
-                at = np.minimum(np.searchsorted(self.keys[depth], key), len(self.keys[depth]) - 1)
-                hit = self.keys[depth][at] == key
-                one[open_[hit]] = self.chances[depth][at[hit]]
-                open_ = open_[~hit]
-            out += np.log10(np.where((grams >> _U(7 - bit)) & _U(1), one, 1 - one))
-        return out
-
-    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each byte in its context.
-
-        A byte that its longest known context never had before is the only
-        one that needs its bits looked up one by one.
-        """
-        out, rest, new = np.zeros(len(grams)), np.arange(len(grams)), []
-        for depth in reversed(range(len(self.keys))):
-            keys = _shorter(grams[rest], depth + 1)
-            at = self._find(keys | _tag(depth))
-            hit = at >= 0
-            out[rest[hit]] = self.logs[at[hit]]
-            rest, keys = rest[~hit], keys[~hit]
-            known = self._find((keys >> _U(8)) | _tag(depth, context=True)) >= 0
-            new.append(rest[known])
-            rest = rest[~known]
-        new = np.concatenate([*new, rest])
-        out[new] = self._by_bits(grams[new])
-        return out
-
-
-def _tag(depth: int, context: bool = False) -> np.uint64:
-    """What sets a depth's keys in the hash table apart; never zero."""
-    return _U((2 * depth + context + 1) << 8 * (DEPTH + 1))
-
 
-def _shorter(keys: np.ndarray, depth: int) -> np.ndarray:
-    """The nodes' keys without the oldest of their ``depth`` context bytes."""
-    return keys & _U((1 << 8 * depth) - 1)
-
-
-def train_context_tree(docs: DataFrame, max_entries: int = MAX_ENTRIES) -> ContextTree:
-    """Count every byte of ``docs`` (text) in its contexts and weight the tree.
-
-    If more than ``max_entries`` different bytes in contexts occur, the rarest
-    contexts are left to their shorter ones, whose counts hold them all.
-    """
+def train_context_tree(docs: DataFrame) -> ContextTree:
+    """Count every byte of ``docs`` (text) in its contexts and weight the tree."""
     shared_dir(docs.sparkSession)
-    full = _count(docs, _text_grams, "gram")
-    depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.col("gram").bitwiseAND(
-        F.lit((1 << 8 * (d + 1)) - 1)).alias("gram")) for d in range(DEPTH + 1)])).alias("g")
-    entries = full.select(depths, "n").groupBy("g.depth", "g.gram").agg(F.sum("n").alias("n")).checkpoint()
-    context = F.shiftright("gram", 8).alias("context")
-    totals = entries.groupBy("depth", context).agg(F.floor(F.log2(F.sum("n"))).alias("level"), F.count("*").alias("size"))
-    left, least = max_entries, 0
-    for row in totals.groupBy("level").agg(F.sum("size").alias("size")).orderBy(F.desc("level")).collect():
-        left -= row["size"]
-        if left < 0:
-            least = row["level"] + 1
-            break
-    if least:
-        entries = entries.select("depth", "gram", "n", context).join(
-            totals.where(F.col("level") >= least), ["depth", "context"])
-    table = entries.select("depth", "gram", "n").toPandas()
-    depth, gram, n = (table[c].to_numpy() for c in ("depth", "gram", "n"))
-    order = np.lexsort([gram, depth])
-    depth, gram, n = depth[order], gram[order].astype(_U), n[order]
-    cuts = np.searchsorted(depth, np.arange(DEPTH + 2))
-    return ContextTree.build([(gram[a:b], n[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
+    return ContextTree(_count(docs, _text_grams, "gram").checkpoint())
 
 
 ROWS = ("row long, doc_id long, n_tokens long, known long, base double, score double, "
-        "rare array<long>, times array<int>")
+        "rare array<long>, times array<int>, grams array<long>")
 
 
 def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
@@ -304,7 +329,8 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     columns are ignored. Without training texts every bit has probability 1/2.
     """
     spark = docs.sparkSession
-    tree = spark.sparkContext.broadcast(train_context_tree(train))  # at most MAX_ENTRIES bytes in contexts
+    tree = train_context_tree(train)
+    table = spark.sparkContext.broadcast(tree.frequent())  # at most FREQUENT bytes in contexts
     ends = train.count()
     words = _count(train, _text_words, "word").checkpoint()
     found = words.agg(F.sum("n"), F.count("*")).first()
@@ -315,16 +341,23 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     frequent = spark.sparkContext.broadcast((often["word"].to_numpy(np.int64), often["n"].to_numpy(np.int64)))
 
     def score(batches):
-        (known, counts), model = frequent.value, tree.value
+        (known, counts), model = frequent.value, table.value
         logs = np.log10(counts + 0.5)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
+            scores, missed, sizes = np.zeros(batch.num_rows), [np.zeros(0, _U)], [np.zeros(1, np.int64)]
             for first, stream, starts, ends_ in _streams(batch.column(1)):
-                sums = np.zeros(len(stream) - DEPTH + 1)
-                np.cumsum(np.where(_is_text(len(stream), starts, ends_), model.log_probabilities(_grams(stream)), 0),
-                          out=sums[1:])
-                scores[first:first + len(starts)] = sums[ends_ + 1 - DEPTH] - sums[starts - DEPTH]
+                grams, inside = _grams(stream), _is_text(len(stream), starts, ends_)
+                at = model.find(grams)
+                sums = np.zeros(len(grams) + 1)
+                np.cumsum(np.where(inside & (at >= 0), model.logs[at], 0), out=sums[1:])
+                low, high = starts - DEPTH, ends_ + 1 - DEPTH
+                scores[first:first + len(starts)] = sums[high] - sums[low]
+                rest = np.flatnonzero(inside & (at < 0))
+                missed.append(grams[rest])
+                sizes.append(np.searchsorted(rest, high) - np.searchsorted(rest, low))
+            missed = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()),
+                                              pa.array(np.concatenate(missed).view(np.int64)))
             rows = []
             for block in hashed_words(batch.column(1)):
                 hashes = block.hashes.view(np.int64)
@@ -340,7 +373,7 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(number + np.arange(len(rows))), batch.column(0), pa.array(n, pa.int64()),
                  pa.array(known_, pa.int64()), pa.array(base, pa.float64()), pa.array(scores),
-                 pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32()))],
+                 pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int32())), missed],
                 [c.split()[0] for c in ROWS.split(", ")])
             number += len(rows)
 
@@ -350,10 +383,12 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     n = F.coalesce("n", F.lit(0))
     rest = rare.join(words, "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(n + 0.5)).alias("more"), F.sum(F.when(n > 0, F.col("times"))).alias("met"))
-    return scored.drop("rare", "times").join(rest, "row", "left").select(
+    grams = scored.select("row", F.explode("grams").alias("gram"))
+    logs = grams.join(tree.look_up(grams.select("gram").distinct()), "gram").groupBy("row").agg(F.sum("log").alias("logs"))
+    return scored.drop("rare", "times", "grams").join(rest, "row", "left").join(logs, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("met", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("logs", F.lit(0.0))).alias("score"))
 
 
 def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:

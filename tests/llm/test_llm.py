@@ -250,3 +250,16 @@ def test_packing_brings_related_documents_together_from_all_over_the_table(spark
 
     assert {r["doc_id"] for r in rows} == set(range(1200))
     assert related(sequences.values()) > related(by_chance)
+
+
+def test_context_tree_scores_rare_bytes_like_frequent_ones(spark, monkeypatch):
+    """Whatever the size of the table in memory, each text gets the sum of its bytes' log-probabilities."""
+    train, texts = table(spark, [" ".join(prose(60)) for _ in range(30)]), table(spark, [*ODD, "unseen wörds", " ".join(prose(99))])
+    tree = context_tree.train_context_tree(train)
+    grams = [np.concatenate(list(context_tree._text_grams(pa.array([r["text"]], pa.string()))))
+             for r in texts.orderBy("doc_id").collect()]
+    logs = tree.log_probabilities(np.concatenate(grams))
+    expected = [part.sum() for part in np.split(logs, np.cumsum([len(g) for g in grams])[:-1])]
+    for size in (0, 200, 500_000):
+        monkeypatch.setattr(context_tree.ContextTree.frequent, "__defaults__", (size,))
+        assert np.allclose([r["score"] for r in context_tree.score_texts(texts, train).orderBy("doc_id").collect()], expected)
