@@ -178,7 +178,7 @@ class Weighed:
             estimate = (n1 + 0.5) / (n0 + n1 + 1)
             if parent is not None:
                 base, factor = base[parent], factor[parent]
-            out.append(base + factor * estimate)
+            out.append((base + factor * estimate).astype(np.float32))
             if odds is not None:
                 weight = odds / (1 + odds)
                 base, factor = base + factor * weight * estimate, factor * (1 - weight)
@@ -252,7 +252,9 @@ class ContextTree:
                 above = np.searchsorted(keys[-1], _shorter(part.nodes[0][0], SPLIT))
                 keys = keys + [k for k, _, _ in part.nodes]
                 chances = chances + part.chances(base[above], factor[above])[0]
-            return pa.table({"gram": asked.astype(np.int64), "log": _by_bits(keys, chances, asked)})
+            # Single precision, so that sums in double precision are exact and equal texts get equal scores.
+            logs = _by_bits(keys, chances, asked).astype(np.float32).astype(np.float64)
+            return pa.table({"gram": asked.astype(np.int64), "log": logs})
 
         rows = self.grams.select("gram", "n").unionByName(wanted.select("gram", F.lit(0).cast("long").alias("n")))
         return self._by_part(rows).applyInArrow(judge, "gram long, log double")
