@@ -21,6 +21,7 @@ from strata.operators.baskets import GUEST_ACCOUNT
 from strata.operators.metrics import day_of
 from strata.session import shared_dir
 
+CANDIDATES_PER_TASK = 500_000
 EVERYONE = ""  # the ranking that does not depend on the last purchase; cleaned product ids are never empty
 
 
@@ -60,12 +61,15 @@ def recommend_products(orders: DataFrame, before: dt.date, n: int = 10, chance:
         F.min_by("product_id", "order_id").alias("first"), F.max_by("product_id", "order_id").alias("last"))
     customers = bought.groupBy("customer_id").agg(F.count("*").cast("int").alias("b")).join(
         days.groupBy("customer_id").agg(F.max_by("last", "day").alias("last")), "customer_id").checkpoint()
-    most = customers.agg(F.max("b")).first()[0] or 0
+    most, looked_up = customers.agg(F.max("b"), F.sum(2 * (F.col("b") + n))).first()
+    most, tasks = most or 0, max(orders.sparkSession.sparkContext.defaultParallelism, (looked_up or 0) // CANDIDATES_PER_TASK)
 
     wanted = customers.select("customer_id", F.explode(F.array(F.lit(EVERYONE), "last")).alias("after"), "b").select(
         "customer_id", "after", F.explode(F.sequence(F.lit(1), F.col("b") + n)).alias("place"))
-    new = (wanted.join(_rankings(bought, days, most + n, chance), ["after", "place"])
-           .join(bought, ["customer_id", "product_id"], "left_anti")
-           .groupBy("customer_id", "product_id").agg(F.max("score").alias("score")))
+    found = wanted.join(_rankings(bought, days, most + n, chance), ["after", "place"]).select("customer_id", "product_id", "score")
+    held = bought.select("customer_id", "product_id", F.lit(None).cast("double").alias("score"))
+    # A few bytes of shuffled candidates take much memory once grouped, so their number decides how many tasks there are.
+    new = (found.unionByName(held).repartition(tasks, "customer_id", "product_id").groupBy("customer_id", "product_id")
+           .agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("held")).where(~F.col("held")).drop("held"))
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return new.withColumn("rank", rank).where(F.col("rank") <= n).select("customer_id", "rank", "product_id")

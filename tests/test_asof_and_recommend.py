@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import recommend
 from strata.operators.asof import join_as_of, utc_day
 from strata.operators.recommend import purchases, recommend_products
 from strata.operators.restatement import revenue_restatement
@@ -98,3 +100,12 @@ def test_what_follows_the_last_purchase_comes_first(spark):
     orders = spark.createDataFrame(rows, "customer_id string, product_id string, order_date string, order_id long")
     best = {r["customer_id"]: r["product_id"] for r in recommend_products(orders, dt.date(2025, 1, 1), 1).collect()}
     assert best["new"] == "B" and best["all"] == "s2" and best["c0"] == "s2"
+
+
+def test_recommendations_group_more_candidates_in_more_tasks(spark, monkeypatch):
+    """Made-up customers with three purchases each, so that each looks up 2 * (3 + 1) candidates."""
+    rows = [(f"c{c}", f"p{(c + i) % 9}", f"2024-01-0{i + 1}", 10 * c + i) for c in range(100) for i in range(3)]
+    orders = spark.createDataFrame(rows, "customer_id string, product_id string, order_date string, order_id long")
+    monkeypatch.setattr(recommend, "CANDIDATES_PER_TASK", 20)
+    plan = recommend_products(orders, dt.date(2025, 1, 1), 1)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(customer_id#\d+, product_id#\d+, 40\), REPARTITION_BY_NUM", plan)
