@@ -18,6 +18,9 @@ from strata.session import shared_dir
 from strata.sources import read_table
 from strata.sources.replace import TableChange, finish_changes
 
+# Up to so many ids are sent to every executor, so that no table is shuffled to look them up.
+IDS_TO_BROADCAST = 1_000_000
+
 # Columns that hold personal data, per stored table.
 PERSONAL_COLUMNS = {
     ("bronze", "customers"): ("name", "email", "address"),
@@ -59,6 +62,8 @@ def purge_inactive_customers(spark: SparkSession, layout: Layout, limit_day: dt.
     finish_changes(spark, layout.changes, layout.fmt)
     ids = inactive_customers(read_table(spark, layout.silver("customers"), layout.fmt),
                              read_table(spark, layout.silver("orders"), layout.fmt), limit_day).checkpoint()
+    if ids.count() <= IDS_TO_BROADCAST:
+        ids = F.broadcast(ids)
     change = TableChange(spark, layout.changes, layout.fmt)
     for (layer, entity), columns in PERSONAL_COLUMNS.items():
         path = layout.path(layer, entity)

@@ -19,7 +19,10 @@ PLAN_SCHEMA = "change string, path string, copy string"
 
 
 def write_rows(rows: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
-    rows.write.format(fmt).mode(mode).save(path)
+    writer = rows.write.format(fmt).mode(mode)
+    if fmt == "parquet":  # every table is written twice, so its size counts
+        writer = writer.option("compression", "zstd")
+    writer.save(path)
 
 
 def _publish(spark: SparkSession, folder: str, plan: list, fmt: str) -> None:

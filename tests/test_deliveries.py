@@ -159,3 +159,24 @@ def test_settings_with_mistakes_are_refused(tmp_path):
         Layout.from_settings({**settings("r", "f"), "inputs": "x", "gold": {"folder": "g", "names": {}}})
     with pytest.raises(ValueError, match="same name"):
         Layout.from_settings({**settings("r", "f"), "silver": {"folder": "r/all", "tables": {"orders": "landed"}}})
+
+
+def test_purge_looks_up_few_ids_without_shuffling_the_tables(spark, sf0001, monkeypatch):
+    layout = Layout.under(tempfile.mkdtemp(prefix="strata-test-"), sf0001)
+    jobs.bronze_ingest(spark, layout)
+    jobs.silver_build(spark, layout)
+    plans, stage = [], replace.TableChange.stage
+
+    def noted(self, path, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(self, path, rows)
+
+    monkeypatch.setattr(replace.TableChange, "stage", noted)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if every table were too large to be broadcast
+    try:
+        retention.purge_inactive_customers(spark, layout, dt.date(2024, 1, 1))
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(plans) == 5 and all("BroadcastHashJoin" in p and "Exchange hashpartitioning" not in p for p in plans)
