@@ -202,7 +202,7 @@ def by_content(docs: DataFrame) -> DataFrame:
 
     order = "word", "other", F.xxhash64("doc_id", "text")
     return (docs.mapInArrow(choose, "doc_id long, text string, word long, other long")
-            .repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text"))
+            .hint("rebalance", "word").sortWithinPartitions(*order).select("doc_id", "text"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int = 1, window: int = WINDOW,

@@ -233,6 +233,12 @@ def test_packing_weighs_words_by_all_documents(spark):
     assert np.allclose(weights[weights > 0], np.log(100)) and (weights > 0).sum() == 100
 
 
+def test_packing_reads_each_text_once_to_deal_it_out(spark):
+    """A partitioning by ranges would first read all texts to find its bounds."""
+    plan = packing.by_content(table(spark, ODD))._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan and "rangepartitioning" not in plan
+
+
 def test_packing_brings_related_documents_together_from_all_over_the_table(spark):
     """Made-up topics with ten words of their own; documents of one topic lie 40 rows apart."""
     texts = [" ".join([*prose(20), *(f"{WORDS[i % 40]}{j}" for j in RNG.integers(0, 10, 40))]) for i in range(1200)]
