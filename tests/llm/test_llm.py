@@ -51,6 +51,19 @@ def test_encoding_equals_the_tokenizer_on_whole_texts():
         assert ids.tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 7]
 
 
+@pytest.mark.parametrize("bits", [2, 20])
+def test_encoding_tells_similar_words_apart(monkeypatch, bits):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr("strata.llm.encoding.SLOT_BITS", bits)  # with four slots, most words have none
+    plain, encoder = Tokenizer.from_file(default_tokenizer()), WordEncoder(default_tokenizer())
+    # Made-up words that share their first 7, 8, 15 or 16 bytes, or differ only in a NUL at the end.
+    texts = [" ".join(stem[:n] + end for end in ("", "a", "b", "\0", "\0\0"))
+             for stem in ("abcdefghijklmnopqrst",) for n in (1, 7, 8, 9, 14, 15, 16, 17)]
+    for _ in range(2):  # the second time, all words are known
+        for text, ids in zip(texts, encode_column(pa.array(texts), encoder, 7)):
+            assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7]
+
+
 def test_wavelet_matrix_answers_like_the_plain_sequence(spark):
     ids = RNG.integers(0, 50, 3000).astype(np.uint32)
     matrix = wavelet.WaveletMatrix.from_bytes(wavelet.WaveletMatrix.build(ids).to_bytes())
