@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions import qcol
 from strata.operators import metrics
 from strata.operators.cleaning import clean_strings
-from strata.operators.dedup import changed_rows, replace_rows, with_keys_of
+from strata.operators.dedup import changed_rows, replace_rows, without_keys_of
 from strata.operators.enrich import enrich_orders
 from strata.plans.jobs import gold_tables, quality_report
 from strata.plans.layout import GOLD_TABLES, Layout
@@ -57,15 +57,20 @@ def load_order_delivery(spark: SparkSession, layout: Layout, pattern: str,
 
     stored = {e: read_table(spark, layout.silver(e), layout.fmt)
               for e in ("orders", "customers", "products", "regions", "orders_enriched")}
-    changed = changed_rows(stored["orders"], clean_strings(delivery), ["order_id"]).checkpoint()
+    change = TableChange(spark, layout.changes, layout.fmt)
+    # Stored as a table, so that each step below reads only the columns that it needs.
+    delta = change.keep("changed", changed_rows(stored["orders"], clean_strings(delivery), ["order_id"], replaced="__replaced"))
+    changed = delta.drop("__replaced")
     if not changed.isEmpty():
-        change = TableChange(spark, layout.changes, layout.fmt)
         change.stage(layout.silver("orders"), replace_rows(stored["orders"], changed, ["order_id"]))
         before = stored["orders_enriched"]
         now = enrich_orders(changed, stored["customers"], stored["products"], stored["regions"])
-        after = change.stage(layout.silver("orders_enriched"), replace_rows(before, now, ["order_id"]))
+        after = change.stage(layout.silver("orders_enriched"),
+                             without_keys_of(before, changed, ["order_id"]).unionByName(now.select(*map(qcol, before.columns))))
 
-        earlier = with_keys_of(before, changed, ["order_id"])
+        held = delta.schema["__replaced"].dataType.names
+        earlier = delta.where(F.col("__replaced").isNotNull()).select(
+            *[F.col("__replaced")[c].alias(c) for c in changed.columns if c in held])
         reports = gold_tables(after, top_n)
         for name, key, group in (("customer_lifetime_value", "customer_id", lambda df: F.col("customer_id")),
                                  ("orders_by_date", "order_date", metrics.day_of)):

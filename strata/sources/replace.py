@@ -54,13 +54,19 @@ class TableChange:
         self.name = uuid.uuid4().hex
         self.plan: list[tuple[str, str, str]] = []
 
-    def stage(self, path: str, rows: DataFrame) -> DataFrame:
-        """Write the new contents of the table at ``path`` to this change's folder and read them back."""
-        copy = f"{self.folder}/{self.name}/{len(self.plan)}"
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows that the new contents are made from to this change's folder and read them back."""
+        copy = f"{self.folder}/{self.name}/{name}"
         write_rows(rows, copy, self.fmt)
-        self.plan.append((self.name, path, copy))
         return read_table(self.spark, copy, self.fmt)
 
+    def stage(self, path: str, rows: DataFrame) -> DataFrame:
+        """Write the new contents of the table at ``path`` to this change's folder and read them back."""
+        number = str(len(self.plan))
+        staged = self.keep(number, rows)
+        self.plan.append((self.name, path, f"{self.folder}/{self.name}/{number}"))
+        return staged
+
     def publish(self) -> None:
         """Record the plan, then overwrite every table from its copy."""
         if not self.plan:

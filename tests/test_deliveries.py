@@ -95,6 +95,16 @@ def test_only_newer_rows_count_as_changed(spark):
     assert_same_rows([r[:2] for r in spark_rows(merged)], [(1, "b"), (2, "c"), (3, "b"), (None, None), (4, "n")])
 
 
+def test_changed_rows_bring_the_values_that_they_replace(spark):
+    schema = "id long, v string, updated_at timestamp"
+    t = [dt.datetime(2024, 1, d) for d in range(1, 3)]
+    stored = spark.createDataFrame([(1, "old", t[0]), (2, "kept", t[1]), (None, None, None)], schema)
+    delivery = spark.createDataFrame([(1, "new", t[1]), (2, "stale", t[0]), (3, "first", t[0]), (None, "n", t[0])], schema)
+    changed = changed_rows(stored, delivery, ["id"], replaced="was")
+    found = changed.select("id", "v", F.col("was").isNull(), "was.v", "was.updated_at")
+    assert_same_rows(spark_rows(found), [(1, "new", False, "old", t[0]), (3, "first", True, None, None), (None, "n", False, None, None)])
+
+
 @pytest.mark.parametrize("stop", [None, 3, 9])
 def test_purge_erases_everywhere_and_loses_nothing_when_stopped(spark, sf0001, monkeypatch, stop):
     folder = small_copy(spark, sf0001)
